@@ -6,6 +6,7 @@ TEST_DATA_DIR environment variable.
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -63,6 +64,8 @@ def duck_rows(sql: str, tables_dir: str) -> list[tuple]:
 
 
 def _norm(value):
+    if isinstance(value, datetime.datetime) and value.tzinfo is not None:
+        return value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(value, float):
         return ("nan",) if math.isnan(value) else value
     if isinstance(value, list):
