@@ -28,7 +28,12 @@ from tradelens.functions import (
     parse_number,
     parse_number_strict,
 )
-from tradelens.operators.aggregates import grouped_average, grouped_count, range_measures
+from tradelens.operators.aggregates import (
+    grouped_average,
+    grouped_count,
+    range_measures,
+    summarize,
+)
 from tradelens.operators.lines import (
     COMMA,
     SEMICOLON,
@@ -210,6 +215,29 @@ def comma_layout_average_job(spark: SparkSession, tables_dir: str,
     return _average_job(spark, report, "comma_layout_average", output)
 
 
+def custom_summary(lines: DataFrame, where=None, key="category", measures=None) -> DataFrame:
+    """A user-defined report over the parsed lines: any row filter, one
+    grouping key and any measures, as Column expressions.
+
+    The default shows the recipe: Brazil's clean import lines per category
+    with count, mean, minimum and maximum value.  The core reports above
+    are all instances of it with other filters, keys and measures.
+    """
+    parsed = parse_lines(lines, SEMICOLON)
+    if where is None:
+        where = ((F.col("n_fields") == 10) & F.col("price").isNotNull()
+                 & equals_ignore_case("country", "Brazil") & equals_ignore_case("flow", "Import"))
+    if measures is None:
+        measures = [F.count(F.lit(1)).alias("n_transactions"), F.avg("price").alias("avg_price"),
+                    *range_measures("price")]
+    return summarize(parsed, where, key, measures)
+
+
+def custom_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`custom_summary` with its default recipe over trade_lines."""
+    return custom_summary(_lines(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- DuckDB restatements
 
 BRAZIL_TRANSACTION_COUNT_SQL = f"""
@@ -263,3 +291,12 @@ FROM (SELECT {sql.fields(',')} AS f FROM trade_csv_lines)
 WHERE f[4] = 'Brazil'
 GROUP BY 1
 """
+
+CUSTOM_SUMMARY_SQL = f"""
+SELECT f[10] AS category, count(*) AS n_transactions, avg(price) AS avg_price,
+       min(CASE WHEN NOT isnan(price) THEN price END) AS min_price,
+       max(CASE WHEN NOT isnan(price) THEN price END) AS max_price
+FROM ({sql.PARSED_LINES})
+WHERE n = 10 AND price IS NOT NULL AND {sql.ieq('f[1]', 'Brazil')} AND {sql.ieq('f[5]', 'Import')}
+GROUP BY 1
+"""
