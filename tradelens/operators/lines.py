@@ -64,14 +64,16 @@ def parse_lines(lines: DataFrame, layout: Layout = SEMICOLON,
     """
     names = list(columns) if columns is not None else layout.names
     staged = lines.select(*keep, split_fields("value", layout.sep).alias("_fields"))
-    out: list[Column] = [F.col(k) for k in keep]
-    out.append(field_count("_fields").alias("n_fields"))
+    parsed: list[Column] = [field_count("_fields").alias("n_fields")]
     for name in names:
         token = field("_fields", layout.positions[name])
         if name in layout.numbers and not raw_numbers:
             token = parse_number(token)
-        out.append(token.alias(name))
-    return staged.select(*out)
+        parsed.append(token.alias(name))
+    # The parsed fields leave through a one-row generator.  Filters on them
+    # then stay above it; without it Catalyst pushes each filter below the
+    # projection and re-splits the line once per predicate.
+    return staged.select(*keep, F.inline(F.array(F.struct(*parsed))))
 
 
 def with_min_fields(df: DataFrame, n: int) -> DataFrame:

@@ -84,22 +84,26 @@ def transactions_by_flow(lines: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- values
 
+def lines_of_country(lines: DataFrame, country: str) -> DataFrame:
+    """Lines whose first field equals ``country`` ignoring case.  Tested on
+    the raw text before the line is split, so the other countries' lines
+    (most of the input) are never parsed."""
+    return lines.where(equals_ignore_case(first_field("value"), country))
+
+
 def brazil_transaction_average(lines: DataFrame, country: str = "Brazil") -> DataFrame:
     """Mean value per year for one country, all flows, over lines with
     exactly ten fields and a value that parses."""
-    parsed = parse_lines(lines, SEMICOLON, ["country", "year", "price"])
-    kept = where_all(with_valid_number(with_exact_fields(parsed, 10)),
-                     equals_ignore_case("country", country))
-    return grouped_average(kept, "year")
+    parsed = parse_lines(lines_of_country(lines, country), SEMICOLON, ["year", "price"])
+    return grouped_average(with_valid_number(with_exact_fields(parsed, 10)), "year")
 
 
 def brazil_export_transaction_average(lines: DataFrame, country: str = "Brazil",
                                       flow: str = "Export") -> DataFrame:
     """Mean value per year for one country and flow, over lines with ten or
     more fields and a value that parses; both matched ignoring case."""
-    parsed = parse_lines(lines, SEMICOLON, ["country", "year", "flow", "price"])
+    parsed = parse_lines(lines_of_country(lines, country), SEMICOLON, ["year", "flow", "price"])
     kept = where_all(with_valid_number(with_min_fields(parsed, 10)),
-                     equals_ignore_case("country", country),
                      equals_ignore_case("flow", flow))
     return grouped_average(kept, "year")
 
@@ -109,10 +113,9 @@ def brazil_transaction_min_max(lines: DataFrame, country: str = "Brazil",
     """Smallest and largest value of one country in one year, under the
     label ``<country>_<year>``.  NaN is ignored; no qualifying line gives no
     row (the group key is the label, not a global aggregate)."""
-    parsed = parse_lines(lines, SEMICOLON, ["country", "year", "price"])
+    parsed = parse_lines(lines_of_country(lines, country), SEMICOLON, ["year", "price"])
     kept = where_all(with_valid_number(with_exact_fields(parsed, 10)),
-                     equals_exact("year", year),
-                     equals_ignore_case("country", country))
+                     equals_exact("year", year))
     label = F.lit(f"{country}_{year}").alias("label")
     return kept.groupBy(label).agg(*range_measures("price"))
 
