@@ -30,9 +30,10 @@ def write_report(df: DataFrame, path: str, key: str | Sequence[str],
     keys = [key] if isinstance(key, str) else list(key)
     value = F.col(value) if isinstance(value, str) else value
     text = F.concat_ws("\t", *[_as_text(F.col(k)) for k in keys], _as_text(value))
-    (df.select(*keys, text.alias("_line"))
-       .repartitionByRange(n_files, *keys)
-       .sortWithinPartitions(*keys)
+    lines = df.select(*keys, text.alias("_line"))
+    # One file needs no range boundaries (and no sampling pass to find them).
+    placed = lines.repartition(1) if n_files == 1 else lines.repartitionByRange(n_files, *keys)
+    (placed.sortWithinPartitions(*keys)
        .select(F.col("_line").alias("value"))
        .write.mode("errorifexists").text(path))
 
