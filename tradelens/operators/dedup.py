@@ -1,9 +1,12 @@
 """Removing stored copies and re-delivered files.
 
-Rows that agree on their identity columns are copies of one another (the
-landing tables guarantee that copies agree in every column), so keeping one
-row per identity is exact.  Spark plans ``dropDuplicates`` as an aggregate,
-so copies are collapsed on the map side before the shuffle.
+Rows that agree on their identity columns are copies of one another: the
+landing tables guarantee that copies agree in every column.  Keeping one row
+per identity is therefore the same as ``distinct()`` over the columns a
+report keeps, which Spark runs as a keys-only hash aggregate, collapsing
+copies on the map side before the shuffle.  (``dropDuplicates`` on the
+identity alone would need ``first()`` buffers for the string columns and
+fall back to a slower sort-based aggregate.)
 """
 
 from __future__ import annotations
@@ -14,23 +17,21 @@ from pyspark.sql import functions as F
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per (file, offset) with its value and landed_at."""
-    return (lines.select("file", "offset", "value", "landed_at")
-            .dropDuplicates(["file", "offset"]))
+    return lines.select("file", "offset", "value", "landed_at").distinct()
 
 
 def line_copies(lines: DataFrame) -> DataFrame:
     """One row per (file, offset): value, landed_at and ``copies``, the
     number of stored rows it stands for."""
-    return (lines.groupBy("file", "offset")
-            .agg(F.first("value").alias("value"), F.first("landed_at").alias("landed_at"),
-                 F.count(F.lit(1)).alias("copies")))
+    return (lines.groupBy("file", "offset", "value", "landed_at")
+            .agg(F.count(F.lit(1)).alias("copies")))
 
 
 def unique_records(records: DataFrame, *columns: str) -> DataFrame:
     """One row per record_id, keeping ``columns`` (all when none given)."""
     if columns:
         records = records.select("record_id", *[c for c in columns if c != "record_id"])
-    return records.dropDuplicates(["record_id"])
+    return records.distinct()
 
 
 def file_fingerprints(content: DataFrame) -> DataFrame:
