@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tradelens.functions import equals_ignore_case
 from tradelens.operators.dedup import unique_records
+from tradelens.operators.quantiles import exact_median
 from tradelens.operators.ranking import top_n_distinct_per_group, top_n_per_group
 from tradelens.plans import duckdb_sql as sql
 from tradelens.session import fresh_path
@@ -283,11 +284,12 @@ def value_histogram_by_year(records: DataFrame) -> DataFrame:
 
 def median_value_by_country_year(records: DataFrame) -> DataFrame:
     """Exact median value per country and year (mean of the two middle
-    values for an even count)."""
+    values for an even count), computed without gathering a country-year
+    in one task."""
     rows = transactions(records, "country", "year", "trade_usd", "comm_code",
                         where=_present("country", "year", "trade_usd") & _detail())
-    return rows.groupBy("country", "year").agg(
-        F.count(F.lit(1)).alias("n"), F.median("trade_usd").alias("median_usd"))
+    return exact_median(rows, ["country", "year"], "trade_usd", "median_usd").select(
+        "country", "year", "n", "median_usd")
 
 
 def unit_value_by_commodity(records: DataFrame) -> DataFrame:
@@ -309,9 +311,8 @@ def unit_value_outliers(records: DataFrame, factor: float = 10.0, min_group: int
                         where=_present("year", "trade_usd", "weight_kg")
                         & (F.col("trade_usd") > 0) & (F.col("weight_kg") > 0) & _detail())
     rows = rows.withColumn("unit_value", F.col("trade_usd") / F.col("weight_kg"))
-    medians = (rows.groupBy("comm_code", "year")
-               .agg(F.count(F.lit(1)).alias("_n"), F.median("unit_value").alias("median_unit_value"))
-               .where(F.col("_n") >= min_group))
+    medians = (exact_median(rows, ["comm_code", "year"], "unit_value", "median_unit_value", "_n")
+               .where(F.col("_n") >= min_group).drop("_n"))
     joined = rows.join(medians, ["comm_code", "year"])
     far = ((F.col("unit_value") > factor * F.col("median_unit_value"))
            | (F.col("unit_value") < F.col("median_unit_value") / factor))
