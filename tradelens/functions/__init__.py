@@ -8,6 +8,7 @@ from tradelens.functions.text import (
     equals_ignore_case,
     fold_case,
     format_range,
+    utc_date,
 )
 
 __all__ = [
@@ -21,4 +22,5 @@ __all__ = [
     "parse_number_strict",
     "safe_mean",
     "split_fields",
+    "utc_date",
 ]

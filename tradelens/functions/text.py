@@ -71,3 +71,10 @@ def strip_spaces(value: Column | str) -> Column:
     """Remove leading and trailing U+0020 spaces only."""
     value = F.col(value) if isinstance(value, str) else value
     return F.btrim(value, F.lit(" "))
+
+
+def utc_date(timestamp: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone
+    (``to_date`` would use the session's zone)."""
+    timestamp = F.col(timestamp) if isinstance(timestamp, str) else timestamp
+    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / 86400).cast("int"))

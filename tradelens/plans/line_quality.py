@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.functions import parse_number
+from tradelens.functions import parse_number, utc_date
 from tradelens.operators.dedup import distinct_lines, line_copies, redelivered_files
 from tradelens.operators.lines import (
     COMMA,
@@ -150,7 +150,7 @@ def ingest_file_audit(lines: DataFrame) -> DataFrame:
         F.count_if(clean).alias("n_clean"))
     return per_file.select(
         "file", batch_date.alias("batch_date"), "landed_at", "n_rows", "n_header", "n_clean",
-        F.datediff(F.to_date("landed_at"), batch_date).alias("days_late"))
+        F.datediff(utc_date("landed_at"), batch_date).alias("days_late"))
 
 
 # ---------------------------------------------------------------- duplicates

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradelens.functions import equals_exact, equals_ignore_case
+from tradelens.functions import equals_exact, utc_date
 from tradelens.operators.aggregates import grouped_average, merge_averages
 from tradelens.operators.lines import (
     COMMA,
@@ -117,7 +117,7 @@ def merge_year_counts(spark: SparkSession, root: str, lines: DataFrame,
     Returns the version now current.
     """
     version = _latest_version(spark, root)
-    dated = lines.select("value", F.to_date("landed_at").alias("landed_date"))
+    dated = lines.select("value", utc_date("landed_at").alias("landed_date"))
     if through is not None:
         dated = dated.where(F.col("landed_date") <= F.lit(through))
     if version:
@@ -151,7 +151,7 @@ def incremental_year_count_upsert_job(spark: SparkSession, tables_dir: str,
     no-op), and return the stored table."""
     root = output or fresh_path(spark, "year_counts")
     lines = read_table(spark, tables_dir, "trade_lines").select("value", "landed_at")
-    first, last = lines.agg(F.min(F.to_date("landed_at")), F.max(F.to_date("landed_at"))).first()
+    first, last = lines.agg(F.min(utc_date("landed_at")), F.max(utc_date("landed_at"))).first()
     if first is None:
         return spark.createDataFrame([], "year string, n_transactions bigint, last_landed_date date")
     span = (last - first).days
