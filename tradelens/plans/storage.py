@@ -52,17 +52,16 @@ def trade_store_rows(lines: DataFrame) -> DataFrame:
     return with_valid_number(with_exact_fields(parsed, 10)).select(*STORE_COLUMNS)
 
 
-def write_trade_store(rows: DataFrame, path: str, files_per_year: int = 4) -> None:
+def write_trade_store(rows: DataFrame, path: str) -> None:
     """Write typed transactions partitioned by year (kept as text).
 
-    Rows are shuffled on (year, a hash bucket of the line position), so
-    each year is written by ``files_per_year`` tasks: a large year is
-    spread over several files and a task never writes one file per year.
+    The ``rebalance`` hint shuffles on the year and lets adaptive execution
+    split a large year into advisory-sized partitions and merge small ones,
+    so a year holding much of the data is written by many tasks while a
+    small year still gets few files, and no task writes one file per year.
     Re-running replaces only the year partitions being written.
     """
-    bucket = F.pmod(F.xxhash64("file", "offset"), F.lit(files_per_year))
-    (rows.repartition(F.col("year"), bucket)
-         .sortWithinPartitions("year")
+    (rows.hint("rebalance", "year")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("year").parquet(path))
 
