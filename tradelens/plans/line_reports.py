@@ -161,7 +161,7 @@ def _average_job(spark: SparkSession, report: DataFrame, name: str,
 def brazil_transaction_count_job(spark: SparkSession, tables_dir: str,
                                  output: str | None = None) -> DataFrame:
     report = brazil_transaction_count(_lines(spark, tables_dir))
-    return _count_job(spark, tables_dir, report, "country", "brazil_transactions_number", output)
+    return _count_job(spark, tables_dir, report, "country", "brazil_transaction_count", output)
 
 
 def transactions_per_year_job(spark: SparkSession, tables_dir: str,
@@ -185,19 +185,19 @@ def transactions_by_flow_job(spark: SparkSession, tables_dir: str,
 def brazil_transaction_average_job(spark: SparkSession, tables_dir: str,
                                    output: str | None = None) -> DataFrame:
     report = brazil_transaction_average(_lines(spark, tables_dir))
-    return _average_job(spark, report, "brazil_transactions_average", output)
+    return _average_job(spark, report, "brazil_transaction_average", output)
 
 
 def brazil_export_transaction_average_job(spark: SparkSession, tables_dir: str,
                                           output: str | None = None) -> DataFrame:
     report = brazil_export_transaction_average(_lines(spark, tables_dir))
-    return _average_job(spark, report, "brazil_export_transactions_average", output)
+    return _average_job(spark, report, "brazil_export_transaction_average", output)
 
 
 def brazil_transaction_min_max_job(spark: SparkSession, tables_dir: str,
                                    output: str | None = None) -> DataFrame:
     report = brazil_transaction_min_max(_lines(spark, tables_dir))
-    path = output or fresh_path(spark, "brazil_transactions_min_max")
+    path = output or fresh_path(spark, "brazil_transaction_min_max")
     write_report(report, path, "label", format_range("min_price", "max_price"))
     back = read_report_lines(spark, path, ["label", "text"])
     pattern = r"^Min: (.*), Max: (.*)$"
