@@ -26,7 +26,6 @@ from tradelens.functions import (
     equals_ignore_case,
     format_range,
     parse_number,
-    parse_number_strict,
 )
 from tradelens.operators.aggregates import (
     grouped_average,
