@@ -55,21 +55,24 @@ def redelivered_files(content: DataFrame) -> DataFrame:
 
     Returns ``file, landed_at, original_file, n_lines``.  The original is
     the earliest-landed file with that content (ties go to the smaller
-    name).  Files are paired by fingerprint, then every pair is verified
-    line by line with an equi-join, so a reported pair always has equal
-    content.
+    name).  Files are grouped by fingerprint; then every line of a grouped
+    file is checked against its group's original, so a reported pair
+    always has equal content.  Only files that share a fingerprint take
+    part in the check, and no table is joined with itself.
     """
     prints = file_fingerprints(content)
-    same = Window.partitionBy("n_lines", "_chars", "_h1", "_h2").orderBy("landed_at", "file")
-    candidates = (prints
-                  .withColumn("original_file", F.first("file").over(same))
-                  .where(F.col("file") != F.col("original_file"))
-                  .select("file", "landed_at", "original_file", "n_lines"))
-    theirs = content.select("file", "offset", "value")
-    originals = content.select(F.col("file").alias("original_file"), "offset", "value")
-    matched = (theirs.join(candidates.select("file", "original_file"), "file")
-               .join(originals, ["original_file", "offset", "value"])
-               .groupBy("file").agg(F.count(F.lit(1)).alias("_matched")))
-    return (candidates.join(matched, "file")
-            .where(F.col("_matched") == F.col("n_lines"))
+    group = Window.partitionBy("n_lines", "_chars", "_h1", "_h2")
+    members = (prints
+               .withColumn("original_file", F.first("file").over(group.orderBy("landed_at", "file")))
+               .withColumn("_files", F.count(F.lit(1)).over(group))
+               .where(F.col("_files") >= 2)
+               .select("file", "landed_at", "original_file", "n_lines"))
+    lines = content.select("file", "offset", "value").join(members, "file")
+    same_line = Window.partitionBy("original_file", "offset", "value")
+    in_original = F.max((F.col("file") == F.col("original_file")).cast("int")).over(same_line)
+    checked = (lines.withColumn("_in_original", in_original)
+               .groupBy("file", "landed_at", "original_file", "n_lines")
+               .agg(F.min("_in_original").alias("_all_in_original")))
+    return (checked.where((F.col("file") != F.col("original_file"))
+                          & (F.col("_all_in_original") == 1))
             .select("file", "landed_at", "original_file", "n_lines"))
