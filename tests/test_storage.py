@@ -76,3 +76,14 @@ def test_merge_partials_with_new_lines(spark, scratch):
     assert got[("Chile", " 2011")] == (7.0, 1, 7.0)
     written = spark.read.parquet(f"{root}/partials")
     assert {r.batch_id for r in written.collect()} == {7}
+
+
+def test_store_backed_average_prunes_years(spark, scratch):
+    path = os.path.join(scratch, "store")
+    S.write_trade_store(S.trade_store_rows(landed(spark)), path)
+    store = S.read_trade_store(spark, path)
+    report = S.store_yearly_average(store, "Brazil", years=["2016"])
+    text = report._jdf.queryExecution().executedPlan().toString()
+    partition_filters = text[text.index("PartitionFilters: ["):]
+    assert "2016" in partition_filters[:partition_filters.index("]")]
+    assert [tuple(r) for r in report.collect()] == [("2016", 100.0)]

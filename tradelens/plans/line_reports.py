@@ -45,7 +45,7 @@ from tradelens.operators.lines import (
     with_valid_number,
 )
 from tradelens.plans import duckdb_sql as sql
-from tradelens.session import fresh_path
+from tradelens.session import fresh_path, work_dir
 from tradelens.sources.reports import read_report_lines, write_report
 from tradelens.sources.tables import read_table
 
@@ -213,6 +213,7 @@ def comma_layout_average_job(spark: SparkSession, tables_dir: str,
     """The comma-layout average.  The result is materialised in the
     working folder first, so a malformed line fails the job before any
     report file is written."""
+    work_dir(spark)
     report = layout_average(_lines(spark, tables_dir, "trade_csv_lines")).checkpoint(eager=True)
     return _average_job(spark, report, "comma_layout_average", output)
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradelens.functions import equals_exact, utc_date
+from tradelens.functions import equals_exact, equals_ignore_case, utc_date
 from tradelens.operators.aggregates import grouped_average, merge_averages
 from tradelens.operators.lines import (
     COMMA,
@@ -86,6 +86,28 @@ def partitioned_trade_store_job(spark: SparkSession, tables_dir: str,
     return read_trade_store(spark, path)
 
 
+def store_yearly_average(store: DataFrame, country: str = "Brazil",
+                         years: list[str] | None = None) -> DataFrame:
+    """A country's mean value per year read from the typed store.
+
+    The store holds only clean lines, so no parsing or guard is needed;
+    restricting ``years`` prunes the scan to those year partitions.
+    """
+    rows = store.where(equals_ignore_case("country", country))
+    if years is not None:
+        rows = rows.where(F.col("year").isin(list(years)))
+    return grouped_average(rows, "year")
+
+
+def store_backed_brazil_average_job(spark: SparkSession, tables_dir: str,
+                                    output: str | None = None) -> DataFrame:
+    """Build the year-partitioned store from trade_lines, then compute
+    Brazil's yearly average from it; equals the average over raw lines."""
+    path = output or fresh_path(spark, "trade_store")
+    write_trade_store(trade_store_rows(read_table(spark, tables_dir, "trade_lines")), path)
+    return store_yearly_average(read_trade_store(spark, path))
+
+
 # ---------------------------------------------------------------- daily per-year counts
 
 def _latest_version(spark: SparkSession, root: str) -> int:
@@ -270,3 +292,10 @@ WITH s AS (SELECT f[2] AS year, avg(price) AS avg_semicolon FROM {_CLEAN} AND {s
 SELECT coalesce(s.year, c.year) AS year, avg_semicolon, avg_comma, avg_semicolon - avg_comma AS difference
 FROM s FULL JOIN c ON s.year = c.year
 """
+
+STORE_BACKED_BRAZIL_AVERAGE_SQL = f"""
+SELECT f[2] AS year, avg(price) AS avg_price
+FROM ({sql.PARSED_LINES})
+WHERE n = 10 AND price IS NOT NULL AND {sql.ieq('f[1]', 'Brazil')}
+GROUP BY 1
+"""
