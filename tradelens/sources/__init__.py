@@ -1,6 +1,18 @@
 """Reading tables and landed text, writing text reports."""
 
-from tradelens.sources.reports import read_report_lines, write_report
+from tradelens.sources.reports import (
+    read_report_lines,
+    report_partitions,
+    sort_by_key,
+    write_report,
+)
 from tradelens.sources.tables import read_table, read_text_lines
 
-__all__ = ["read_report_lines", "read_table", "read_text_lines", "write_report"]
+__all__ = [
+    "read_report_lines",
+    "read_table",
+    "read_text_lines",
+    "report_partitions",
+    "sort_by_key",
+    "write_report",
+]

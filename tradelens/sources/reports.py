@@ -17,6 +17,21 @@ def _as_text(column: Column) -> Column:
     return F.coalesce(column.cast("string"), F.lit("null"))
 
 
+def sort_by_key(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
+    """Rows in ascending key order; strings compare as UTF-8 bytes, so
+    ``2016`` < ``999`` < ``Z`` < ``a``."""
+    keys = [key] if isinstance(key, str) else list(key)
+    return df.orderBy(*keys)
+
+
+def report_partitions(df: DataFrame, key: str | Sequence[str], n_files: int = 1) -> DataFrame:
+    """Spread rows over ``n_files`` partitions by key range, each key in
+    exactly one partition and the partitions in key order."""
+    keys = [key] if isinstance(key, str) else list(key)
+    # One partition needs no range boundaries (and no sampling pass to find them).
+    return df.repartition(1) if n_files == 1 else df.repartitionByRange(n_files, *keys)
+
+
 def write_report(df: DataFrame, path: str, key: str | Sequence[str],
                  value: Column | str, n_files: int = 1) -> None:
     """Write ``df`` as ``key<TAB>value`` lines into the new folder ``path``.
@@ -30,9 +45,7 @@ def write_report(df: DataFrame, path: str, key: str | Sequence[str],
     keys = [key] if isinstance(key, str) else list(key)
     value = F.col(value) if isinstance(value, str) else value
     text = F.concat_ws("\t", *[_as_text(F.col(k)) for k in keys], _as_text(value))
-    lines = df.select(*keys, text.alias("_line"))
-    # One file needs no range boundaries (and no sampling pass to find them).
-    placed = lines.repartition(1) if n_files == 1 else lines.repartitionByRange(n_files, *keys)
+    placed = report_partitions(df.select(*keys, text.alias("_line")), keys, n_files)
     (placed.sortWithinPartitions(*keys)
        .select(F.col("_line").alias("value"))
        .write.mode("errorifexists").text(path))
