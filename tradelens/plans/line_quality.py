@@ -17,7 +17,7 @@ from tradelens.operators.lines import (
     with_min_fields,
 )
 from tradelens.plans import duckdb_sql as sql
-from tradelens.session import fresh_path
+from tradelens.session import fresh_path, work_dir
 from tradelens.sources.tables import read_table
 
 LINE_COLUMNS = ["file", "offset", "landed_at"]
@@ -177,19 +177,31 @@ def dedup_trade_lines_job(spark: SparkSession, tables_dir: str,
                            "dedup_trade_lines", output)
 
 
+def _materialized(df: DataFrame) -> DataFrame:
+    """``df`` written once to the session's checkpoint folder and read back.
+    Used where one shuffled intermediate feeds several branches of a plan:
+    the branches then read the files instead of each re-scanning and
+    re-shuffling the input."""
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def resent_file_detection(lines: DataFrame) -> DataFrame:
-    """Files re-delivered under another name, with their original."""
-    return redelivered_files(distinct_lines(lines))
+    """Files re-delivered under another name, with their original.  The
+    distinct line content is materialised once (it feeds the fingerprints
+    and the line check)."""
+    return redelivered_files(_materialized(distinct_lines(lines)))
 
 
 def deduplicated_transactions_per_year(lines: DataFrame) -> DataFrame:
     """Per-year count over lines with two or more fields, raw and after
     removing stored copies and re-delivered files.
 
-    One scan: rows are collapsed to (file, offset) with a copy count; the
-    raw count adds the copies, the clean count skips re-delivered files.
+    Rows are collapsed once to distinct lines with a copy count and
+    materialised; the raw count adds the copies, the clean count skips
+    re-delivered files found from the same content.
     """
-    content = line_copies(lines)
+    content = _materialized(line_copies(lines))
     resent = redelivered_files(content.select("file", "offset", "value", "landed_at"))
     years = with_min_fields(parse_lines(content, SEMICOLON, ["year"], keep=["file", "copies"]), 2)
     flagged = years.join(resent.select("file", F.lit(True).alias("_resent")), "file", "left")
