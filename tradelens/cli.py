@@ -1,7 +1,7 @@
 """Command-line entry: run one report over a folder of tables.
 
-    spark-submit --master yarn -m tradelens brazil_export_transaction_average \\
-        --tables /data/trade --output /reports/export_average
+    spark-submit --py-files tradelens.zip tradelens/cli.py \\
+        brazil_export_transaction_average --tables /data/trade --output /reports/export_average
 
 Jobs that write (text reports, stores, tables) put their output at
 ``--output`` when the job accepts one, or under ``spark.checkpoint.dir``.
