@@ -29,7 +29,7 @@ from tradelens.operators.lines import (
 )
 from tradelens.plans import duckdb_sql as sql
 from tradelens.plans.line_reports import brazil_transaction_average
-from tradelens.session import fresh_path
+from tradelens.session import fresh_path, work_dir
 from tradelens.sources.tables import read_table
 
 STORE_COLUMNS = ["file", "offset", "country", "year", "comm_code", "commodity", "flow", "price",
@@ -126,30 +126,37 @@ def year_counts_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.parquet(f"{root}/snapshots/v={version:08d}")
 
 
-def merge_year_counts(spark: SparkSession, root: str, lines: DataFrame,
-                      through: dt.date | None = None) -> int:
-    """Merge the per-year counts of landed lines into the stored table.
-
-    Lines are batched by the UTC date of ``landed_at``; every date up to
-    ``through`` (all when None) that the ledger does not list yet is merged
-    in one pass: an existing year gets the new count added, a new year is
-    inserted, and ``last_landed_date`` is the latest contributing date.
-    Dates already merged are skipped, so re-running changes nothing.
-    Returns the version now current.
+def daily_year_counts(lines: DataFrame) -> DataFrame:
+    """Per UTC landing date and year (second field as written): the number
+    of lines with two or more fields.  Small: dates times years."""
+    dated = lines.select("value", utc_date("landed_at").alias("landed_date"))
+    parsed = with_min_fields(parse_lines(dated, SEMICOLON, ["year"], keep=["landed_date"]), 2)
+    return parsed.groupBy("landed_date", "year").agg(F.count(F.lit(1)).alias("n"))
+
+
+def merge_daily_counts(spark: SparkSession, root: str, daily: DataFrame,
+                       through: dt.date | None = None) -> int:
+    """Merge per-date year counts (:func:`daily_year_counts`) into the
+    stored per-year table at ``root``.
+
+    Every date up to ``through`` (all when None) that the ledger does not
+    list yet is merged in one pass: an existing year gets the new count
+    added, a new year is inserted, and ``last_landed_date`` is the latest
+    contributing date.  Dates already merged are skipped, so re-running
+    changes nothing.  Returns the version now current.
     """
     version = _latest_version(spark, root)
-    dated = lines.select("value", utc_date("landed_at").alias("landed_date"))
+    pending = daily
     if through is not None:
-        dated = dated.where(F.col("landed_date") <= F.lit(through))
+        pending = pending.where(F.col("landed_date") <= F.lit(through))
     if version:
         merged_dates = spark.read.parquet(f"{root}/ledger").select("landed_date")
-        dated = dated.join(merged_dates, "landed_date", "left_anti")
-    parsed = with_min_fields(parse_lines(dated, SEMICOLON, ["year"], keep=["landed_date"]), 2)
-    batch = parsed.groupBy("year").agg(
-        F.count(F.lit(1)).alias("n_new"), F.max("landed_date").alias("new_date"))
-    new_dates = dated.select("landed_date").distinct()
+        pending = pending.join(merged_dates, "landed_date", "left_anti")
+    new_dates = pending.select("landed_date").distinct()
     if new_dates.isEmpty():
         return version
+    batch = pending.groupBy("year").agg(
+        F.sum("n").alias("n_new"), F.max("landed_date").alias("new_date"))
     current = year_counts_snapshot(spark, root)
     if current is None:
         current = spark.createDataFrame([], "year string, n_transactions bigint, last_landed_date date")
@@ -165,20 +172,29 @@ def merge_year_counts(spark: SparkSession, root: str, lines: DataFrame,
     return nxt
 
 
+def merge_year_counts(spark: SparkSession, root: str, lines: DataFrame,
+                      through: dt.date | None = None) -> int:
+    """Merge newly landed lines' per-year counts into the stored table (see
+    :func:`merge_daily_counts`); the usual daily call passes one day's lines."""
+    return merge_daily_counts(spark, root, daily_year_counts(lines), through)
+
+
 def incremental_year_count_upsert_job(spark: SparkSession, tables_dir: str,
                                       output: str | None = None, rounds: int = 3) -> DataFrame:
     """Merge trade_lines into a stored per-year table in ``rounds`` runs of
     consecutive landing dates, oldest first, then re-run the last one (a
-    no-op), and return the stored table."""
+    no-op), and return the stored table.  The lines are counted per date
+    and year once; every run merges from that small table."""
     root = output or fresh_path(spark, "year_counts")
-    lines = read_table(spark, tables_dir, "trade_lines").select("value", "landed_at")
-    first, last = lines.agg(F.min(utc_date("landed_at")), F.max(utc_date("landed_at"))).first()
+    work_dir(spark)
+    daily = daily_year_counts(read_table(spark, tables_dir, "trade_lines")).checkpoint(eager=True)
+    first, last = daily.agg(F.min("landed_date"), F.max("landed_date")).first()
     if first is None:
         return spark.createDataFrame([], "year string, n_transactions bigint, last_landed_date date")
     span = (last - first).days
     cutoffs = [first + dt.timedelta(days=span * k // rounds) for k in range(1, rounds)] + [last]
     for cutoff in cutoffs + [last]:
-        merge_year_counts(spark, root, lines, through=cutoff)
+        merge_daily_counts(spark, root, daily, through=cutoff)
     return year_counts_snapshot(spark, root)
 
 
