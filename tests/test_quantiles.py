@@ -25,3 +25,14 @@ def test_exact_median_skewed_groups(spark, hot_size):
         if v is not None:
             expected.setdefault((k, g), []).append(v)
     assert got == {key: (len(vals), statistics.median(vals)) for key, vals in expected.items()}
+
+
+def test_one_repeated_value_is_spread_over_partitions(spark):
+    from pyspark.sql import functions as F
+    rows = [("hot", 5.0)] * 3000 + [("hot", 9.0)] * 1001 + [("cold", 1.0)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    got = {r.k: (r.n, r.m) for r in exact_median(df, ["k"], "v", "m", partitions=6).collect()}
+    assert got == {"hot": (4001, 5.0), "cold": (1, 1.0)}
+    spread = (df.withColumn("_t", F.xxhash64(F.monotonically_increasing_id()))
+              .repartitionByRange(6, "k", "v", "_t").groupBy(F.spark_partition_id()).count())
+    assert spread.where("count > 2000").count() == 0

@@ -4,7 +4,8 @@ Spark's exact ``median`` merges every distinct value of a group in a single
 task, so one large group must fit in one executor's memory.  Here rows are
 range-partitioned on (group, value) and sorted, so a large group is spread
 over many partitions in order.  Counting each group's rows per partition
-gives every partition's rank offset within the group; the (at most two)
+gives every partition's rank offset within the group (ties are spread by a
+per-row hash); the (at most two)
 middle rows are then picked by rank with a join against a table of two
 entries per group, which Spark broadcasts when its runtime size allows.
 """
@@ -24,9 +25,12 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "me
     separately).  NULL values are left out."""
     keys = list(keys)
     parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    ordered = (rows.repartitionByRange(parts, *keys, "_v")
-               .sortWithinPartitions(*keys, "_v")
+    # The tiebreak spreads equal values of one group over partitions too, so
+    # even a group made of one repeated value is not held by one task.
+    rows = (df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
+            .withColumn("_t", F.xxhash64(F.monotonically_increasing_id())))
+    ordered = (rows.repartitionByRange(parts, *keys, "_v", "_t")
+               .sortWithinPartitions(*keys, "_v", "_t")
                .select(*keys, "_v", F.spark_partition_id().alias("_part"),
                        F.monotonically_increasing_id().alias("_id")))
     spans = ordered.groupBy(*keys, "_part").agg(
