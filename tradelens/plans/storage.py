@@ -3,14 +3,16 @@ store, a daily per-year count merged into a stored table, and averages
 kept as mergeable partial (sum, count) records.
 
 Tables are plain Parquet folders.  A table that is updated in place is
-kept as numbered snapshots plus a ledger of what each snapshot merged; a
-snapshot becomes current only when its ledger rows are written, so a
-failed run leaves the previous snapshot current and can simply be re-run.
+kept as numbered snapshots, each in a new folder, plus a ledger of what
+each snapshot merged; a snapshot becomes current only when its ledger rows
+are written, so a failed run leaves the previous snapshot current and can
+simply be re-run.  Nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,20 +112,20 @@ def store_backed_brazil_average_job(spark: SparkSession, tables_dir: str,
 
 # ---------------------------------------------------------------- daily per-year counts
 
-def _latest_version(spark: SparkSession, root: str) -> int:
+def _latest(spark: SparkSession, root: str) -> tuple[int, str | None]:
+    """(version, snapshot folder) last committed in the ledger, or (0, None)."""
     ledger = f"{root}/ledger"
     if not _path_exists(spark, ledger):
-        return 0
-    top = spark.read.parquet(ledger).agg(F.max("version")).first()[0]
-    return int(top or 0)
+        return 0, None
+    row = spark.read.parquet(ledger).orderBy(F.col("version").desc()).select(
+        "version", "snapshot").first()
+    return (int(row["version"]), row["snapshot"]) if row else (0, None)
 
 
 def year_counts_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
     """The current per-year count table, or None before the first merge."""
-    version = _latest_version(spark, root)
-    if version == 0:
-        return None
-    return spark.read.parquet(f"{root}/snapshots/v={version:08d}")
+    _, snapshot = _latest(spark, root)
+    return spark.read.parquet(snapshot) if snapshot else None
 
 
 def daily_year_counts(lines: DataFrame) -> DataFrame:
@@ -145,7 +147,7 @@ def merge_daily_counts(spark: SparkSession, root: str, daily: DataFrame,
     contributing date.  Dates already merged are skipped, so re-running
     changes nothing.  Returns the version now current.
     """
-    version = _latest_version(spark, root)
+    version, _ = _latest(spark, root)
     pending = daily
     if through is not None:
         pending = pending.where(F.col("landed_date") <= F.lit(through))
@@ -166,8 +168,9 @@ def merge_daily_counts(spark: SparkSession, root: str, daily: DataFrame,
                       .alias("n_transactions"),
                       F.greatest("last_landed_date", "new_date").alias("last_landed_date")))
     nxt = version + 1
-    merged.write.mode("overwrite").parquet(f"{root}/snapshots/v={nxt:08d}")
-    (new_dates.withColumn("version", F.lit(nxt))
+    snapshot = f"{root}/snapshots/v={nxt:08d}-{uuid.uuid4().hex[:12]}"
+    merged.write.mode("errorifexists").parquet(snapshot)
+    (new_dates.select("landed_date", F.lit(nxt).alias("version"), F.lit(snapshot).alias("snapshot"))
      .write.mode("append").parquet(f"{root}/ledger"))
     return nxt
 
