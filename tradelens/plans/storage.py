@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,13 +39,6 @@ STORE_COLUMNS = ["file", "offset", "country", "year", "comm_code", "commodity",
                  "weight_kg", "quantity_name", "quantity", "category"]
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 # ---------------------------------------------------------------- year-partitioned store
 
 def trade_store_rows(lines: DataFrame) -> DataFrame:
@@ -114,11 +108,11 @@ def store_backed_brazil_average_job(spark: SparkSession, tables_dir: str,
 
 def _latest(spark: SparkSession, root: str) -> tuple[int, str | None]:
     """(version, snapshot folder) last committed in the ledger, or (0, None)."""
-    ledger = f"{root}/ledger"
-    if not _path_exists(spark, ledger):
+    try:
+        ledger = spark.read.parquet(f"{root}/ledger")
+    except AnalysisException:
         return 0, None
-    row = spark.read.parquet(ledger).orderBy(F.col("version").desc()).select(
-        "version", "snapshot").first()
+    row = ledger.orderBy(F.col("version").desc()).select("version", "snapshot").first()
     return (int(row["version"]), row["snapshot"]) if row else (0, None)
 
 
