@@ -161,6 +161,20 @@ def ingest_file_audit(lines: DataFrame) -> DataFrame:
         F.datediff(utc_date("landed_at"), batch_date).alias("days_late"))
 
 
+def late_files_by_batch_date(lines: DataFrame, min_days: int = 1) -> DataFrame:
+    """Per batch date found in file paths: the files of that batch, how many
+    of them landed ``min_days`` or more days after it, the rows those late
+    files carried and the longest delay.  Files whose path has no batch
+    date are left out."""
+    audit = ingest_file_audit(lines).where(F.col("batch_date").isNotNull())
+    late = F.col("days_late") >= min_days
+    return audit.groupBy("batch_date").agg(
+        F.count(F.lit(1)).alias("n_files"),
+        F.count_if(late).alias("n_late_files"),
+        F.coalesce(F.sum(F.when(late, F.col("n_rows"))), F.lit(0)).alias("n_late_rows"),
+        F.max("days_late").alias("max_days_late"))
+
+
 # ---------------------------------------------------------------- duplicates
 
 def duplicate_line_report(lines: DataFrame) -> DataFrame:
@@ -238,6 +252,7 @@ field_count_profile_job = _job(field_count_profile)
 price_token_failures_job = _job(price_token_failures)
 comma_layout_check_job = _job(comma_layout_check, "trade_csv_lines")
 ingest_file_audit_job = _job(ingest_file_audit)
+late_files_by_batch_date_job = _job(late_files_by_batch_date)
 duplicate_line_report_job = _job(duplicate_line_report)
 resent_file_detection_job = _job(resent_file_detection)
 deduplicated_transactions_per_year_job = _job(deduplicated_transactions_per_year)
@@ -297,6 +312,13 @@ FROM (SELECT file, TRY_CAST(split_part(file, '/', 3) AS DATE) AS batch_date, max
       FROM {_PARSED} GROUP BY file)
 """
 
+LATE_FILES_BY_BATCH_DATE_SQL = f"""
+SELECT batch_date, count(*) AS n_files, count(*) FILTER (WHERE days_late >= 1) AS n_late_files,
+       coalesce(sum(n_rows) FILTER (WHERE days_late >= 1), 0) AS n_late_rows,
+       max(days_late) AS max_days_late
+FROM ({INGEST_FILE_AUDIT_SQL}) WHERE batch_date IS NOT NULL GROUP BY 1
+"""
+
 DUPLICATE_LINE_REPORT_SQL = """
 SELECT value, count(*) AS n_rows, count(DISTINCT file) AS n_files FROM trade_lines
 GROUP BY value HAVING count(*) >= 2
