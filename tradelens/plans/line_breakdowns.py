@@ -6,7 +6,7 @@ All keys are kept as written: untrimmed and case-sensitive.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.operators.aggregates import grouped_count, range_measures
@@ -19,11 +19,7 @@ from tradelens.operators.lines import (
     with_valid_number,
 )
 from tradelens.plans import duckdb_sql as sql
-from tradelens.sources.tables import read_table
-
-
-def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "trade_lines").select("value")
+from tradelens.plans.jobs import table_job
 
 
 def clean_lines(lines: DataFrame, columns: list[str]) -> DataFrame:
@@ -97,23 +93,15 @@ def price_stats_by_category(lines: DataFrame) -> DataFrame:
         F.min("price").alias("min_price"), F.max("price").alias("max_price"))
 
 
-def _job(report):
-    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return report(_lines(spark, tables_dir))
-    job.__name__ = f"{report.__name__}_job"
-    job.__doc__ = f"Read trade_lines from ``tables_dir`` and run :func:`{report.__name__}`."
-    return job
-
-
-count_by_country_job = _job(count_by_country)
-count_by_country_year_job = _job(count_by_country_year)
-count_by_year_flow_job = _job(count_by_year_flow)
-count_by_category_flow_job = _job(count_by_category_flow)
-yearly_average_by_country_job = _job(yearly_average_by_country)
-yearly_flow_average_by_country_job = _job(yearly_flow_average_by_country)
-price_range_by_country_year_job = _job(price_range_by_country_year)
-total_value_by_country_year_job = _job(total_value_by_country_year)
-price_stats_by_category_job = _job(price_stats_by_category)
+count_by_country_job = table_job(count_by_country, "trade_lines")
+count_by_country_year_job = table_job(count_by_country_year, "trade_lines")
+count_by_year_flow_job = table_job(count_by_year_flow, "trade_lines")
+count_by_category_flow_job = table_job(count_by_category_flow, "trade_lines")
+yearly_average_by_country_job = table_job(yearly_average_by_country, "trade_lines")
+yearly_flow_average_by_country_job = table_job(yearly_flow_average_by_country, "trade_lines")
+price_range_by_country_year_job = table_job(price_range_by_country_year, "trade_lines")
+total_value_by_country_year_job = table_job(total_value_by_country_year, "trade_lines")
+price_stats_by_category_job = table_job(price_stats_by_category, "trade_lines")
 
 
 # ---------------------------------------------------------------- DuckDB restatements

@@ -18,6 +18,7 @@ from tradelens.operators.lines import (
     with_min_fields,
 )
 from tradelens.plans import duckdb_sql as sql
+from tradelens.plans.jobs import table_job
 from tradelens.session import fresh_path, work_dir
 from tradelens.sources.tables import read_table
 
@@ -240,23 +241,15 @@ def sample_lines_for_review(lines: DataFrame, fraction: float = 0.01,
         withReplacement=False, fraction=fraction, seed=seed)
 
 
-def _job(report, table: str = "trade_lines"):
-    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return report(_table(spark, tables_dir, table))
-    job.__name__ = f"{report.__name__}_job"
-    job.__doc__ = f"Read {table} from ``tables_dir`` and run :func:`{report.__name__}`."
-    return job
-
-
-field_count_profile_job = _job(field_count_profile)
-price_token_failures_job = _job(price_token_failures)
-comma_layout_check_job = _job(comma_layout_check, "trade_csv_lines")
-ingest_file_audit_job = _job(ingest_file_audit)
-late_files_by_batch_date_job = _job(late_files_by_batch_date)
-duplicate_line_report_job = _job(duplicate_line_report)
-resent_file_detection_job = _job(resent_file_detection)
-deduplicated_transactions_per_year_job = _job(deduplicated_transactions_per_year)
-sample_lines_for_review_job = _job(sample_lines_for_review)
+field_count_profile_job = table_job(field_count_profile, "trade_lines")
+price_token_failures_job = table_job(price_token_failures, "trade_lines")
+comma_layout_check_job = table_job(comma_layout_check, "trade_csv_lines")
+ingest_file_audit_job = table_job(ingest_file_audit, "trade_lines")
+late_files_by_batch_date_job = table_job(late_files_by_batch_date, "trade_lines")
+duplicate_line_report_job = table_job(duplicate_line_report, "trade_lines")
+resent_file_detection_job = table_job(resent_file_detection, "trade_lines")
+deduplicated_transactions_per_year_job = table_job(deduplicated_transactions_per_year, "trade_lines")
+sample_lines_for_review_job = table_job(sample_lines_for_review, "trade_lines")
 
 
 # ---------------------------------------------------------------- DuckDB restatements

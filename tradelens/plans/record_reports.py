@@ -18,6 +18,7 @@ from tradelens.operators.dedup import unique_records
 from tradelens.operators.quantiles import exact_median
 from tradelens.operators.ranking import top_n_distinct_per_group, top_n_per_group
 from tradelens.plans import duckdb_sql as sql
+from tradelens.plans.jobs import table_job
 from tradelens.session import fresh_path
 from tradelens.sources.tables import read_table
 
@@ -372,38 +373,30 @@ def country_flow_year_cube(records: DataFrame) -> DataFrame:
     return cube.select(dims.alias("dims"), "country", "flow", "year", "n")
 
 
-def _job(report):
-    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return report(_records(spark, tables_dir))
-    job.__name__ = f"{report.__name__}_job"
-    job.__doc__ = f"Read trade_records from ``tables_dir`` and run :func:`{report.__name__}`."
-    return job
-
-
-top_exporters_per_year_job = _job(top_exporters_per_year)
-top_commodities_per_country_job = _job(top_commodities_per_country)
-country_value_rank_per_year_job = _job(country_value_rank_per_year)
-largest_transactions_per_year_job = _job(largest_transactions_per_year)
-year_over_year_growth_job = _job(year_over_year_growth)
-category_share_by_country_year_job = _job(category_share_by_country_year)
-flow_pivot_by_country_year_job = _job(flow_pivot_by_country_year)
-running_export_total_by_country_job = _job(running_export_total_by_country)
-reexport_ratio_by_country_job = _job(reexport_ratio_by_country)
-brazil_share_of_world_exports_job = _job(brazil_share_of_world_exports)
-total_row_reconciliation_job = _job(total_row_reconciliation)
-active_years_by_country_job = _job(active_years_by_country)
-distinct_commodities_per_country_job = _job(distinct_commodities_per_country)
-approx_distinct_commodities_per_country_job = _job(approx_distinct_commodities_per_country)
-country_spelling_variants_job = _job(country_spelling_variants)
-approx_value_quantiles_by_year_job = _job(approx_value_quantiles_by_year)
-value_histogram_by_year_job = _job(value_histogram_by_year)
-median_value_by_country_year_job = _job(median_value_by_country_year)
-unit_value_by_commodity_job = _job(unit_value_by_commodity)
-unit_value_outliers_job = _job(unit_value_outliers)
-weight_by_category_year_job = _job(weight_by_category_year)
-quantity_unit_profile_job = _job(quantity_unit_profile)
-value_rollup_category_year_job = _job(value_rollup_category_year)
-country_flow_year_cube_job = _job(country_flow_year_cube)
+top_exporters_per_year_job = table_job(top_exporters_per_year, "trade_records")
+top_commodities_per_country_job = table_job(top_commodities_per_country, "trade_records")
+country_value_rank_per_year_job = table_job(country_value_rank_per_year, "trade_records")
+largest_transactions_per_year_job = table_job(largest_transactions_per_year, "trade_records")
+year_over_year_growth_job = table_job(year_over_year_growth, "trade_records")
+category_share_by_country_year_job = table_job(category_share_by_country_year, "trade_records")
+flow_pivot_by_country_year_job = table_job(flow_pivot_by_country_year, "trade_records")
+running_export_total_by_country_job = table_job(running_export_total_by_country, "trade_records")
+reexport_ratio_by_country_job = table_job(reexport_ratio_by_country, "trade_records")
+brazil_share_of_world_exports_job = table_job(brazil_share_of_world_exports, "trade_records")
+total_row_reconciliation_job = table_job(total_row_reconciliation, "trade_records")
+active_years_by_country_job = table_job(active_years_by_country, "trade_records")
+distinct_commodities_per_country_job = table_job(distinct_commodities_per_country, "trade_records")
+approx_distinct_commodities_per_country_job = table_job(approx_distinct_commodities_per_country, "trade_records")
+country_spelling_variants_job = table_job(country_spelling_variants, "trade_records")
+approx_value_quantiles_by_year_job = table_job(approx_value_quantiles_by_year, "trade_records")
+value_histogram_by_year_job = table_job(value_histogram_by_year, "trade_records")
+median_value_by_country_year_job = table_job(median_value_by_country_year, "trade_records")
+unit_value_by_commodity_job = table_job(unit_value_by_commodity, "trade_records")
+unit_value_outliers_job = table_job(unit_value_outliers, "trade_records")
+weight_by_category_year_job = table_job(weight_by_category_year, "trade_records")
+quantity_unit_profile_job = table_job(quantity_unit_profile, "trade_records")
+value_rollup_category_year_job = table_job(value_rollup_category_year, "trade_records")
+country_flow_year_cube_job = table_job(country_flow_year_cube, "trade_records")
 
 
 # ---------------------------------------------------------------- DuckDB restatements
