@@ -54,3 +54,12 @@ def test_top_n_limits_before_the_shuffle(spark, small):
     text = plan(D.largest_transactions_per_year(read_table(spark, small, "trade_records")))
     assert "WindowGroupLimit" in text
     assert text.count("WindowGroupLimit") >= 2  # a partial limit below the exchange, a final one above
+
+
+def test_parse_runs_inside_whole_stage_codegen(spark, small):
+    df = B.yearly_average_by_country(read_table(spark, small, "trade_lines"))
+    df.collect()
+    text = df._jdf.queryExecution().executedPlan().toString()
+    final = text[text.index("Final Plan"):text.index("Initial Plan")]
+    for operator in ("Generate inline", "Filter", "HashAggregate"):
+        assert re.search(r"\*\(\d+\) " + operator, final), operator
