@@ -11,9 +11,10 @@ purpose:
 * comma-layout average: any malformed line fails the whole job.
 
 Keys are kept exactly as written (case, spaces, empty strings), so
-``Brazil`` and ``BRAZIL`` are separate rows.  Each ``*_job`` function reads
-the tables, writes the text report into a new folder under the session's
-working folder and returns the report read back with typed columns.
+``Brazil`` and ``BRAZIL`` are separate rows.  Each report's ``*_job``
+function reads the tables, writes the text report into a new folder (given,
+or under the session's working folder) and returns the report read back
+with typed columns.
 """
 
 from __future__ import annotations
@@ -141,7 +142,7 @@ def layout_average(lines: DataFrame, layout: Layout = COMMA, country: str = "Bra
 
 # ---------------------------------------------------------------- jobs
 
-def _count_job(spark: SparkSession, tables_dir: str, report, key: str, name: str,
+def _count_job(spark: SparkSession, report: DataFrame, key: str, name: str,
                output: str | None) -> DataFrame:
     path = output or fresh_path(spark, name)
     write_report(report, path, key, "n_transactions")
@@ -159,42 +160,49 @@ def _average_job(spark: SparkSession, report: DataFrame, name: str,
 
 def brazil_transaction_count_job(spark: SparkSession, tables_dir: str,
                                  output: str | None = None) -> DataFrame:
+    """Write the per-spelling Brazil count as a text report; return it read back."""
     report = brazil_transaction_count(_lines(spark, tables_dir))
-    return _count_job(spark, tables_dir, report, "country", "brazil_transaction_count", output)
+    return _count_job(spark, report, "country", "brazil_transaction_count", output)
 
 
 def transactions_per_year_job(spark: SparkSession, tables_dir: str,
                               output: str | None = None) -> DataFrame:
+    """Write the per-year count as a text report; return it read back."""
     report = transactions_per_year(_lines(spark, tables_dir))
-    return _count_job(spark, tables_dir, report, "year", "transactions_per_year", output)
+    return _count_job(spark, report, "year", "transactions_per_year", output)
 
 
 def transactions_by_category_job(spark: SparkSession, tables_dir: str,
                                  output: str | None = None) -> DataFrame:
+    """Write the per-category count as a text report; return it read back."""
     report = transactions_by_category(_lines(spark, tables_dir))
-    return _count_job(spark, tables_dir, report, "category", "transactions_by_category", output)
+    return _count_job(spark, report, "category", "transactions_by_category", output)
 
 
 def transactions_by_flow_job(spark: SparkSession, tables_dir: str,
                              output: str | None = None) -> DataFrame:
+    """Write the per-flow count as a text report; return it read back."""
     report = transactions_by_flow(_lines(spark, tables_dir))
-    return _count_job(spark, tables_dir, report, "flow", "transactions_by_flow", output)
+    return _count_job(spark, report, "flow", "transactions_by_flow", output)
 
 
 def brazil_transaction_average_job(spark: SparkSession, tables_dir: str,
                                    output: str | None = None) -> DataFrame:
+    """Write Brazil's yearly average as a text report; return it read back."""
     report = brazil_transaction_average(_lines(spark, tables_dir))
     return _average_job(spark, report, "brazil_transaction_average", output)
 
 
 def brazil_export_transaction_average_job(spark: SparkSession, tables_dir: str,
                                           output: str | None = None) -> DataFrame:
+    """Write Brazil's yearly export average as a one-file text report; return it read back."""
     report = brazil_export_transaction_average(_lines(spark, tables_dir))
     return _average_job(spark, report, "brazil_export_transaction_average", output)
 
 
 def brazil_transaction_min_max_job(spark: SparkSession, tables_dir: str,
                                    output: str | None = None) -> DataFrame:
+    """Write Brazil's 2016 range as a ``label<TAB>Min: .., Max: ..`` report; return it read back."""
     report = brazil_transaction_min_max(_lines(spark, tables_dir))
     path = output or fresh_path(spark, "brazil_transaction_min_max")
     write_report(report, path, "label", format_range("min_price", "max_price"))
