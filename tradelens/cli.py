@@ -32,6 +32,7 @@ def available_jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments, run the chosen report and write or show it."""
     jobs = available_jobs()
     parser = argparse.ArgumentParser(prog="tradelens", description=__doc__.splitlines()[0])
     parser.add_argument("report", choices=sorted(jobs))

@@ -5,13 +5,13 @@ DuckDB reads a number with a plain cast, so the token grammar is spelled
 out as a regular expression here (hexadecimal literals are not covered).
 """
 
-# Fields of a semicolon line: split at every ';', trailing empty fields dropped.
 def fields(sep: str = ";", column: str = "value") -> str:
+    """Fields of a line: split at every ``sep``, trailing empty fields dropped."""
     return f"string_split(rtrim({column}, '{sep}'), '{sep}')"
 
 
-# A token read as a number, NULL when it is not one.
 def number(token: str) -> str:
+    """A token read as a number, NULL when it is not one."""
     grammar = (r"[\x00-\x20]*[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)"
                r"([eE][+-]?[0-9]+)?[fFdD]?)[\x00-\x20]*")
     core = rf"regexp_extract({token}, '^[\x00-\x20]*(.*?)[\x00-\x20]*$', 1)"
@@ -19,8 +19,9 @@ def number(token: str) -> str:
             f"THEN TRY_CAST(regexp_replace({core}, '[fFdD]$', '') AS DOUBLE) END")
 
 
-# Equality ignoring case character by character.
 def ieq(column: str, value: str) -> str:
+    """Equality ignoring case character by character (DuckDB's simple case
+    mappings applied one character at a time)."""
     return f"(length({column}) = {len(value)} AND lower(upper({column})) = lower(upper('{value}')))"
 
 

@@ -260,6 +260,7 @@ def layout_reconciliation_by_year(lines: DataFrame, comma_lines: DataFrame,
 
 
 def layout_reconciliation_by_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare Brazil's yearly averages from trade_lines and trade_csv_lines."""
     return layout_reconciliation_by_year(read_table(spark, tables_dir, "trade_lines"),
                                          read_table(spark, tables_dir, "trade_csv_lines"))
 
