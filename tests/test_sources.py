@@ -9,9 +9,9 @@ from tradelens.sources import read_text_lines, sort_by_key
 def test_text_files_with_mixed_line_ends(spark, tmp_path):
     folder = tmp_path / "landing"
     folder.mkdir()
-    # Made-up landed files: one with CRLF line ends, one with LF and a
-    # trailing line without a break.
-    (folder / "a.csv").write_bytes(b"Brazil;2016;1;a;Export;100;1;u;1;live\r\n"
+    # Made-up landed files: one with a byte-order mark and CRLF line ends,
+    # one with LF and a trailing line without a break.
+    (folder / "a.csv").write_bytes(b"\xef\xbb\xbfBrazil;2016;1;a;Export;100;1;u;1;live\r\n"
                                    b"Chile;2016;1;a;Export;7;1;u;1;live\r\n")
     (folder / "b.csv").write_bytes(b"BRAZIL;2015;1;a;Export;50;1;u;1;live\nBrazil;2016")
     lines = read_text_lines(spark, str(folder))
