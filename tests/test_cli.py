@@ -23,3 +23,12 @@ def test_cli_writes_parquet_for_plain_reports(spark, small, tmp_path):
     out = str(tmp_path / "counts")
     assert cli.main(["count_by_country", "--tables", small, "--output", out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_cli_custom_summary_from_sql_expressions(spark, small, tmp_path):
+    out = str(tmp_path / "summary")
+    assert cli.main(["custom_summary", "--tables", small, "--output", out,
+                     "--where", "n_fields = 10 AND price IS NOT NULL", "--key", "flow",
+                     "--measure", "count(*) AS n", "--measure", "max(price) AS top"]) == 0
+    got = spark.read.parquet(out)
+    assert got.columns == ["flow", "n", "top"] and got.count() > 0

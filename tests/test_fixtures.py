@@ -153,3 +153,10 @@ def test_custom_summary_is_the_recipe_of_the_reports(spark):
     got = R.custom_summary(df, where=F.col("n_fields") >= 2, key="year",
                            measures=[F.count(F.lit(1)).alias("n_transactions")])
     assert sorted_rows(got) == sorted_rows(R.transactions_per_year(df))
+
+
+def test_custom_summary_takes_sql_expressions(spark):
+    df = lines(spark, CLEAN)
+    got = R.custom_summary(df, where="n_fields = 10 AND flow = 'Export'", key="country",
+                           measures=["count(*) AS n", "sum(price) AS total"])
+    assert sorted_rows(got) == [("Brazil", 3, 700.0), ("Chile", 1, 9000.0)]

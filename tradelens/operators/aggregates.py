@@ -61,14 +61,17 @@ def merge_averages(partials: DataFrame, key: Keys, total: str = "total",
             .withColumn("avg_price", safe_mean("total", "n")))
 
 
-def summarize(df: DataFrame, where: Column | None, key: Keys,
-              measures: Sequence[Column]) -> DataFrame:
+def summarize(df: DataFrame, where: Column | str | None, key: Keys,
+              measures: Sequence[Column | str]) -> DataFrame:
     """A user-defined report: a row filter, a grouping key and measures.
 
     Every report in this library is an instance of this recipe; for
     example the Brazil count is ``summarize(parsed, equals_ignore_case(
-    "country", "Brazil"), "country", [F.count("*")])``.
+    "country", "Brazil"), "country", [F.count("*")])``.  The filter and the
+    measures may also be SQL expression strings, such as
+    ``"n_fields = 10 AND price > 1000"`` and ``"avg(price) AS avg_price"``.
     """
     if where is not None:
-        df = df.where(where)
-    return df.groupBy(*_keys(key)).agg(*measures)
+        df = df.where(F.expr(where) if isinstance(where, str) else where)
+    return df.groupBy(*_keys(key)).agg(
+        *[F.expr(m) if isinstance(m, str) else m for m in measures])

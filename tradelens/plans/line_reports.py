@@ -244,9 +244,15 @@ def custom_summary(lines: DataFrame, where=None, key="category", measures=None)
     return summarize(parsed, where, key, measures)
 
 
-def custom_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run :func:`custom_summary` with its default recipe over trade_lines."""
-    return custom_summary(_lines(spark, tables_dir))
+def custom_summary_job(spark: SparkSession, tables_dir: str, where: str | None = None,
+                       key: str | list[str] = "category",
+                       measures: list[str] | None = None) -> DataFrame:
+    """Run :func:`custom_summary` over trade_lines; ``where`` and
+    ``measures`` are SQL expressions over the parsed columns (``n_fields``,
+    ``country``, ``year``, ``comm_code``, ``commodity``, ``flow``, ``price``,
+    ``weight_kg``, ``quantity_name``, ``quantity``, ``category``).  With
+    none given the default recipe runs."""
+    return custom_summary(_lines(spark, tables_dir), where=where, key=key, measures=measures)
 
 
 # ---------------------------------------------------------------- DuckDB restatements
