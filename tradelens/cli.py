@@ -47,13 +47,15 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(f"tradelens-{args.report}")
     job = jobs[args.report]
     takes_output = "output" in inspect.signature(job).parameters
+    custom = args.report == "custom_summary" and (args.where or args.key or args.measure)
     if takes_output:
         result = job(spark, args.tables, output=args.output)
-    elif args.report == "custom_summary" and (args.where or args.key or args.measure):
-        result = job(spark, args.tables, where=args.where, key=args.key or "category",
-                     measures=args.measure)
     else:
-        result = job(spark, args.tables)
+        if custom:
+            result = job(spark, args.tables, where=args.where, key=args.key or "category",
+                         measures=args.measure)
+        else:
+            result = job(spark, args.tables)
         if args.output:
             result.write.mode("errorifexists").parquet(args.output)
     if not args.output:
