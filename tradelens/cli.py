@@ -39,7 +39,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--tables", required=True, help="folder holding <table>.parquet folders")
     parser.add_argument("--output", help="where the job writes its result")
     parser.add_argument("--show", type=int, default=50, help="rows to print when not writing")
-    parser.add_argument("--where", help="custom_summary: SQL row filter over the parsed lines")
+    parser.add_argument("--where", help="custom_summary: SQL row filter over the parsed lines (default: none)")
     parser.add_argument("--key", action="append", help="custom_summary: grouping column (repeatable)")
     parser.add_argument("--measure", action="append", help="custom_summary: SQL aggregate (repeatable)")
     args = parser.parse_args(argv)
@@ -52,7 +52,7 @@ def main(argv: list[str] | None = None) -> int:
         result = job(spark, args.tables, output=args.output)
     else:
         if custom:
-            result = job(spark, args.tables, where=args.where, key=args.key or "category",
+            result = job(spark, args.tables, where=args.where or "true", key=args.key or "category",
                          measures=args.measure)
         else:
             result = job(spark, args.tables)
