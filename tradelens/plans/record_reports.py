@@ -293,6 +293,16 @@ def median_value_by_country_year(records: DataFrame) -> DataFrame:
         "country", "year", "n", "median_usd")
 
 
+def median_value_by_commodity_year(records: DataFrame) -> DataFrame:
+    """Exact median value per commodity code and year.  A popular code can
+    hold a large share of all records; the median is computed by rank over
+    range partitions, so such a group is spread over many tasks."""
+    rows = transactions(records, "comm_code", "year", "trade_usd",
+                        where=_present("year", "trade_usd") & _detail())
+    return exact_median(rows, ["comm_code", "year"], "trade_usd", "median_usd").select(
+        "comm_code", "year", "n", "median_usd")
+
+
 def unit_value_by_commodity(records: DataFrame) -> DataFrame:
     """Value per kilogram of each commodity code, as total value over total
     weight of records with a value and a positive weight."""
@@ -391,6 +401,7 @@ country_spelling_variants_job = table_job(country_spelling_variants, "trade_reco
 approx_value_quantiles_by_year_job = table_job(approx_value_quantiles_by_year, "trade_records")
 value_histogram_by_year_job = table_job(value_histogram_by_year, "trade_records")
 median_value_by_country_year_job = table_job(median_value_by_country_year, "trade_records")
+median_value_by_commodity_year_job = table_job(median_value_by_commodity_year, "trade_records")
 unit_value_by_commodity_job = table_job(unit_value_by_commodity, "trade_records")
 unit_value_outliers_job = table_job(unit_value_outliers, "trade_records")
 weight_by_category_year_job = table_job(weight_by_category_year, "trade_records")
@@ -550,6 +561,11 @@ SELECT country, year, count(*) AS n, median(trade_usd) AS median_usd FROM {_R}
 WHERE country IS NOT NULL AND year IS NOT NULL AND trade_usd IS NOT NULL AND {_DETAIL} GROUP BY 1, 2
 """
 
+MEDIAN_VALUE_BY_COMMODITY_YEAR_SQL = f"""
+SELECT comm_code, year, count(*) AS n, median(trade_usd) AS median_usd FROM {_R}
+WHERE year IS NOT NULL AND trade_usd IS NOT NULL AND {_DETAIL} GROUP BY 1, 2
+"""
+
 UNIT_VALUE_BY_COMMODITY_SQL = f"""
 SELECT comm_code, count(*) AS n, sum(trade_usd) AS total_usd, sum(weight_kg) AS total_kg,
        sum(trade_usd) / sum(weight_kg) AS usd_per_kg
