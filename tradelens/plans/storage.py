@@ -6,7 +6,8 @@ Tables are plain Parquet folders.  A table that is updated in place is
 kept as numbered snapshots, each in a new folder, plus a ledger of what
 each snapshot merged; a snapshot becomes current only when its ledger rows
 are written, so a failed run leaves the previous snapshot current and can
-simply be re-run.  Nothing is overwritten or deleted.
+simply be re-run.  Snapshots and ledgers are never overwritten or deleted;
+only the year store, by design, replaces the year partitions a rerun writes.
 """
 
 from __future__ import annotations
