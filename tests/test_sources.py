@@ -26,3 +26,13 @@ def test_text_files_with_mixed_line_ends(spark, tmp_path):
 def test_keys_sort_in_byte_order(spark):
     df = spark.createDataFrame([("a",), ("Z",), ("999",), ("2016",), ("É",), ("",)], "k string")
     assert [r.k for r in sort_by_key(df, "k").collect()] == ["", "2016", "999", "Z", "a", "É"]
+
+
+def test_views_for_sql(spark, small):
+    from tradelens.sources import register_views
+    names = register_views(spark, small)
+    assert {"parsed_trade_lines", "unique_trade_records", "trade_lines"} <= set(names)
+    by_sql = spark.sql("SELECT year, count(*) AS n FROM parsed_trade_lines WHERE n_fields >= 2 GROUP BY year")
+    assert sorted(map(tuple, by_sql.collect())) == sorted(
+        map(tuple, R.transactions_per_year(spark.table("trade_lines")).collect()))
+    assert spark.sql("SELECT count(*) - count(DISTINCT record_id) FROM unique_trade_records").first()[0] == 0

@@ -6,12 +6,13 @@ from tradelens.sources.reports import (
     sort_by_key,
     write_report,
 )
-from tradelens.sources.tables import read_table, read_text_lines
+from tradelens.sources.tables import read_table, read_text_lines, register_views
 
 __all__ = [
     "read_report_lines",
     "read_table",
     "read_text_lines",
+    "register_views",
     "report_partitions",
     "sort_by_key",
     "write_report",

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradelens.operators.dedup import unique_records
+from tradelens.operators.lines import SEMICOLON, parse_lines
+
 TABLES = ("trade_lines", "trade_records", "trade_csv_lines", "avg_partials")
 
 
@@ -28,3 +31,20 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     return (spark.read.format("text").load(path)
             .select("value", F.col("_metadata.file_path").alias("file")))
+
+
+def register_views(spark: SparkSession, tables_dir: str) -> list[str]:
+    """Register the tables and two derived views for ``spark.sql``:
+    ``parsed_trade_lines`` (every landed line with its field count and
+    typed fields) and ``unique_trade_records`` (one row per record_id).
+    Returns the view names."""
+    names = []
+    for name in TABLES:
+        read_table(spark, tables_dir, name).createOrReplaceTempView(name)
+        names.append(name)
+    lines = read_table(spark, tables_dir, "trade_lines")
+    parse_lines(lines, SEMICOLON, keep=["file", "offset", "landed_at", "value"]) \
+        .createOrReplaceTempView("parsed_trade_lines")
+    unique_records(read_table(spark, tables_dir, "trade_records")) \
+        .createOrReplaceTempView("unique_trade_records")
+    return names + ["parsed_trade_lines", "unique_trade_records"]
