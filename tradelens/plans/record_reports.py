@@ -43,11 +43,10 @@ def _detail() -> Column:
 
 def transactions(records: DataFrame, *columns: str, where: Column | None = None) -> DataFrame:
     """One row per record_id with ``columns``, optionally filtered.  The
-    filter reads only the kept columns, so it runs before the shuffle."""
-    kept = records.select("record_id", *columns)
-    if where is not None:
-        kept = kept.where(where)
-    return unique_records(kept)
+    filter is applied first (it reaches the Parquet scan), so columns used
+    only to filter are not carried through the de-duplication shuffle."""
+    kept = records.where(where) if where is not None else records
+    return unique_records(kept.select("record_id", *columns))
 
 
 def dedup_trade_records(records: DataFrame) -> DataFrame:
@@ -68,7 +67,7 @@ def dedup_trade_records_job(spark: SparkSession, tables_dir: str,
 
 def top_exporters_per_year(records: DataFrame, n: int = 10) -> DataFrame:
     """Per year, the ``n`` countries with the largest export value."""
-    exports = transactions(records, "year", "country", "flow", "trade_usd", "comm_code",
+    exports = transactions(records, "year", "country", "trade_usd",
                            where=_present("year", "country", "trade_usd") & _detail()
                            & equals_ignore_case("flow", "Export"))
     per_country = exports.groupBy("year", "country").agg(F.sum("trade_usd").alias("export_usd"))
@@ -109,7 +108,7 @@ def largest_transactions_per_year(records: DataFrame, n: int = 3) -> DataFrame:
 # ---------------------------------------------------------------- country-year values
 
 def _country_year_totals(records: DataFrame) -> DataFrame:
-    rows = transactions(records, "country", "year", "trade_usd", "comm_code",
+    rows = transactions(records, "country", "year", "trade_usd",
                         where=_present("country", "year", "trade_usd") & _detail())
     return rows.groupBy("country", "year").agg(F.sum("trade_usd").alias("total_usd"))
 
@@ -131,7 +130,7 @@ def year_over_year_growth(records: DataFrame) -> DataFrame:
 
 def category_share_by_country_year(records: DataFrame) -> DataFrame:
     """Each category's share of a country's traded value in a year."""
-    rows = transactions(records, "country", "year", "category", "trade_usd", "comm_code",
+    rows = transactions(records, "country", "year", "category", "trade_usd",
                         where=_present("country", "year", "category", "trade_usd") & _detail())
     per_cat = rows.groupBy("country", "year", "category").agg(F.sum("trade_usd").alias("value_usd"))
     whole = F.sum("value_usd").over(Window.partitionBy("country", "year"))
@@ -145,7 +144,7 @@ def flow_pivot_by_country_year(records: DataFrame) -> DataFrame:
     any_flow = matched[0]
     for m in matched[1:]:
         any_flow = any_flow | m
-    rows = transactions(records, "country", "year", "flow", "trade_usd", "comm_code",
+    rows = transactions(records, "country", "year", "flow", "trade_usd",
                         where=_present("country", "year", "flow", "trade_usd") & _detail() & any_flow)
     sums = [F.coalesce(F.sum(F.when(m, F.col("trade_usd"))), F.lit(0.0)).alias(name)
             for m, name in zip(matched, FLOWS.values())]
@@ -155,7 +154,7 @@ def flow_pivot_by_country_year(records: DataFrame) -> DataFrame:
 
 def running_export_total_by_country(records: DataFrame) -> DataFrame:
     """Export value per country and year with the running total."""
-    rows = transactions(records, "country", "year", "flow", "trade_usd", "comm_code",
+    rows = transactions(records, "country", "year", "trade_usd",
                         where=_present("country", "year", "trade_usd") & _detail()
                         & equals_ignore_case("flow", "Export"))
     per_year = rows.groupBy("country", "year").agg(F.sum("trade_usd").alias("export_usd"))
@@ -168,7 +167,7 @@ def reexport_ratio_by_country(records: DataFrame) -> DataFrame:
     """Re-export value relative to export value per country, all years."""
     is_export = equals_ignore_case("flow", "Export")
     is_reexport = equals_ignore_case("flow", "Re-Export")
-    rows = transactions(records, "country", "flow", "trade_usd", "comm_code",
+    rows = transactions(records, "country", "flow", "trade_usd",
                         where=_present("country", "flow", "trade_usd") & _detail()
                         & (is_export | is_reexport))
     per_country = rows.groupBy("country").agg(
@@ -180,7 +179,7 @@ def reexport_ratio_by_country(records: DataFrame) -> DataFrame:
 
 def brazil_share_of_world_exports(records: DataFrame, country: str = "Brazil") -> DataFrame:
     """A country's share of all countries' export value per year."""
-    rows = transactions(records, "country", "year", "flow", "trade_usd", "comm_code",
+    rows = transactions(records, "country", "year", "trade_usd",
                         where=_present("year", "trade_usd") & _detail()
                         & equals_ignore_case("flow", "Export"))
     mine = F.coalesce(equals_ignore_case("country", country), F.lit(False))
@@ -257,7 +256,7 @@ def country_spelling_variants(records: DataFrame) -> DataFrame:
 def approx_value_quantiles_by_year(records: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate quartiles and 99th percentile of value per year, with
     rank error at most n / accuracy and constant memory per group."""
-    rows = transactions(records, "year", "trade_usd", "comm_code",
+    rows = transactions(records, "year", "trade_usd",
                         where=_present("year", "trade_usd") & _detail())
     q = F.percentile_approx("trade_usd", [0.25, 0.5, 0.75, 0.99], accuracy)
     per_year = rows.groupBy("year").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
@@ -277,7 +276,7 @@ def power_of_ten_bucket(value: Column | str) -> Column:
 
 def value_histogram_by_year(records: DataFrame) -> DataFrame:
     """Transactions and value per year in powers-of-ten value buckets."""
-    rows = transactions(records, "year", "trade_usd", "comm_code",
+    rows = transactions(records, "year", "trade_usd",
                         where=_present("year", "trade_usd") & (F.col("trade_usd") > 0) & _detail())
     return rows.groupBy("year", power_of_ten_bucket("trade_usd").alias("bucket")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("trade_usd").alias("value_usd"))
@@ -287,7 +286,7 @@ def median_value_by_country_year(records: DataFrame) -> DataFrame:
     """Exact median value per country and year (mean of the two middle
     values for an even count), computed without gathering a country-year
     in one task."""
-    rows = transactions(records, "country", "year", "trade_usd", "comm_code",
+    rows = transactions(records, "country", "year", "trade_usd",
                         where=_present("country", "year", "trade_usd") & _detail())
     return exact_median(rows, ["country", "year"], "trade_usd", "median_usd").select(
         "country", "year", "n", "median_usd")
@@ -336,7 +335,7 @@ def unit_value_outliers(records: DataFrame, factor: float = 10.0, min_group: int
 
 def weight_by_category_year(records: DataFrame) -> DataFrame:
     """Shipped weight and records without a weight per category and year."""
-    rows = transactions(records, "category", "year", "weight_kg", "comm_code",
+    rows = transactions(records, "category", "year", "weight_kg",
                         where=_present("category", "year") & _detail())
     return rows.groupBy("category", "year").agg(
         F.count(F.lit(1)).alias("n"),
@@ -358,7 +357,7 @@ def quantity_unit_profile(records: DataFrame) -> DataFrame:
 def value_rollup_category_year(records: DataFrame) -> DataFrame:
     """Value per category and year with category subtotals and a grand
     total, from one ROLLUP aggregation."""
-    rows = transactions(records, "category", "year", "trade_usd", "comm_code",
+    rows = transactions(records, "category", "year", "trade_usd",
                         where=_present("category", "year", "trade_usd") & _detail())
     rolled = rows.rollup("category", "year").agg(
         F.sum("trade_usd").alias("value_usd"), F.count(F.lit(1)).alias("n"),
