@@ -6,6 +6,8 @@ import random
 import statistics
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from tradelens.operators.quantiles import exact_median
 
@@ -36,3 +38,16 @@ def test_one_repeated_value_is_spread_over_partitions(spark):
     spread = (df.withColumn("_t", F.xxhash64(F.monotonically_increasing_id()))
               .repartitionByRange(6, "k", "v", "_t").groupBy(F.spark_partition_id()).count())
     assert spread.where("count > 2000").count() == 0
+
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from("abc"), st.integers(-5, 5).map(float)), min_size=1, max_size=80),
+       st.integers(1, 9))
+def test_exact_median_property(spark, rows, partitions):
+    df = spark.createDataFrame(rows, "k string, v double")
+    got = {r.k: (r.n, r.m) for r in exact_median(df, ["k"], "v", "m", partitions=partitions).collect()}
+    expected = {}
+    for k, v in rows:
+        expected.setdefault(k, []).append(v)
+    assert got == {k: (len(vals), statistics.median(vals)) for k, vals in expected.items()}
