@@ -160,3 +160,12 @@ def test_custom_summary_takes_sql_expressions(spark):
     got = R.custom_summary(df, where="n_fields = 10 AND flow = 'Export'", key="country",
                            measures=["count(*) AS n", "sum(price) AS total"])
     assert sorted_rows(got) == [("Brazil", 3, 700.0), ("Chile", 1, 9000.0)]
+
+
+def test_exact_decimal_average_is_partition_independent(spark):
+    rows = [f"Brazil;2016;1;a;Export;{v};1;u;1;live" for v in ("0.1", "0.2", "0.3", "1e15", "-1e15", "NaN")]
+    df = lines(spark, rows)
+    one = sorted_rows(R.brazil_transaction_average(df, scale=2))
+    many = sorted_rows(R.brazil_transaction_average(df.repartition(5), scale=2))
+    assert one == many == [("2016", 0.6 / 5)]
+    assert sorted_rows(R.layout_average(lines(spark, COMMA), scale=2)) == [("2015", 20.0), ("2016", 5.5)]

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tradelens.functions import safe_mean
 
@@ -22,11 +23,23 @@ def grouped_count(df: DataFrame, key: Keys, name: str = "n_transactions") -> Dat
     return df.groupBy(*_keys(key)).agg(F.count(F.lit(1)).alias(name))
 
 
+def exact_mean(value: Column | str, scale: int) -> Column:
+    """Mean whose sum is exact and independent of row order: values are
+    summed as decimals with ``scale`` fractional digits.  NaN, Infinity and
+    values that do not fit are left out of both the sum and the count."""
+    value = F.col(value) if isinstance(value, str) else value
+    exact = value.try_cast(T.DecimalType(38, scale))
+    return (F.sum(exact) / F.count(exact)).cast("double")
+
+
 def grouped_average(df: DataFrame, key: Keys, value: str = "price",
-                    name: str = "avg_price", with_count: str | None = None) -> DataFrame:
+                    name: str = "avg_price", with_count: str | None = None,
+                    scale: int | None = None) -> DataFrame:
     """Mean of ``value`` per key in double precision; a NaN makes the
-    group's mean NaN.  ``with_count`` adds the number of rows."""
-    measures = [F.avg(value).alias(name)]
+    group's mean NaN.  ``with_count`` adds the number of rows.  With
+    ``scale`` the sum is exact (see :func:`exact_mean`), so results do not
+    depend on how rows were partitioned."""
+    measures = [(F.avg(value) if scale is None else exact_mean(value, scale)).alias(name)]
     if with_count:
         measures.insert(0, F.count(F.lit(1)).alias(with_count))
     return df.groupBy(*_keys(key)).agg(*measures)

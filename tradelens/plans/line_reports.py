@@ -91,21 +91,23 @@ def lines_of_country(lines: DataFrame, country: str) -> DataFrame:
     return lines.where(equals_ignore_case(first_field("value"), country))
 
 
-def brazil_transaction_average(lines: DataFrame, country: str = "Brazil") -> DataFrame:
+def brazil_transaction_average(lines: DataFrame, country: str = "Brazil",
+                               scale: int | None = None) -> DataFrame:
     """Mean value per year for one country, all flows, over lines with
-    exactly ten fields and a value that parses."""
+    exactly ten fields and a value that parses.  ``scale`` selects an exact
+    decimal sum (:func:`~tradelens.operators.aggregates.exact_mean`)."""
     parsed = parse_lines(lines_of_country(lines, country), SEMICOLON, ["year", "price"])
-    return grouped_average(with_valid_number(with_exact_fields(parsed, 10)), "year")
+    return grouped_average(with_valid_number(with_exact_fields(parsed, 10)), "year", scale=scale)
 
 
 def brazil_export_transaction_average(lines: DataFrame, country: str = "Brazil",
-                                      flow: str = "Export") -> DataFrame:
+                                      flow: str = "Export", scale: int | None = None) -> DataFrame:
     """Mean value per year for one country and flow, over lines with ten or
     more fields and a value that parses; both matched ignoring case."""
     parsed = parse_lines(lines_of_country(lines, country), SEMICOLON, ["year", "flow", "price"])
     kept = where_all(with_valid_number(with_min_fields(parsed, 10)),
                      equals_ignore_case("flow", flow))
-    return grouped_average(kept, "year")
+    return grouped_average(kept, "year", scale=scale)
 
 
 def brazil_transaction_min_max(lines: DataFrame, country: str = "Brazil",
@@ -121,7 +123,8 @@ def brazil_transaction_min_max(lines: DataFrame, country: str = "Brazil",
 
 
 def layout_average(lines: DataFrame, layout: Layout = COMMA, country: str = "Brazil",
-                   value: str = "amount", min_fields: int = 5) -> DataFrame:
+                   value: str = "amount", min_fields: int = 5,
+                   scale: int | None = None) -> DataFrame:
     """Mean value per year for one country from another line layout.
 
     The country must match exactly.  A line of any country with fewer than
@@ -137,7 +140,7 @@ def layout_average(lines: DataFrame, layout: Layout = COMMA, country: str = "Bra
     checked = parsed.where(
         F.when(bad, F.raise_error(message).cast("boolean"))
         .otherwise(equals_exact("country", country)))
-    return grouped_average(checked.select("year", amount.alias("price")), "year")
+    return grouped_average(checked.select("year", amount.alias("price")), "year", scale=scale)
 
 
 # ---------------------------------------------------------------- jobs
