@@ -298,7 +298,7 @@ SELECT file, "offset", value, reason FROM (
 
 INGEST_FILE_AUDIT_SQL = f"""
 SELECT file, batch_date, landed_at, n_rows, n_header, n_clean,
-       CAST(date_diff('day', batch_date, CAST(landed_at AS DATE)) AS INTEGER) AS days_late
+       CAST(date_diff('day', batch_date, CAST(timezone('UTC', landed_at) AS DATE)) AS INTEGER) AS days_late
 FROM (SELECT file, TRY_CAST(split_part(file, '/', 3) AS DATE) AS batch_date, max(landed_at) AS landed_at,
              count(*) AS n_rows, count(*) FILTER (WHERE value = '{SEMICOLON_HEADER}') AS n_header,
              count(*) FILTER (WHERE n = 10 AND price IS NOT NULL) AS n_clean

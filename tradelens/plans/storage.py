@@ -278,7 +278,7 @@ FROM {_CLEAN}
 """
 
 INCREMENTAL_YEAR_COUNT_UPSERT_SQL = f"""
-SELECT f[2] AS year, count(*) AS n_transactions, max(CAST(landed_at AS DATE)) AS last_landed_date
+SELECT f[2] AS year, count(*) AS n_transactions, max(CAST(timezone('UTC', landed_at) AS DATE)) AS last_landed_date
 FROM (SELECT landed_at, {sql.fields()} AS f FROM trade_lines) WHERE len(f) >= 2 GROUP BY 1
 """
 
