@@ -169,3 +169,12 @@ def test_exact_decimal_average_is_partition_independent(spark):
     many = sorted_rows(R.brazil_transaction_average(df.repartition(5), scale=2))
     assert one == many == [("2016", 0.6 / 5)]
     assert sorted_rows(R.layout_average(lines(spark, COMMA), scale=2)) == [("2015", 20.0), ("2016", 5.5)]
+
+
+def test_grouped_extremes_ignore_nan(spark):
+    from tradelens.operators.aggregates import grouped_max, grouped_min, grouped_range
+    df = spark.createDataFrame([("a", 1.0), ("a", float("nan")), ("a", -3.0), ("b", float("nan"))],
+                               "k string, price double")
+    assert sorted_rows(grouped_min(df, "k")) == [("a", -3.0), ("b", None)]
+    assert sorted_rows(grouped_max(df, "k")) == [("a", 1.0), ("b", None)]
+    assert sorted_rows(grouped_range(df, "k")) == [("a", -3.0, 1.0), ("b", None, None)]

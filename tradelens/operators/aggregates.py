@@ -57,8 +57,18 @@ def range_measures(value: str = "price", low: str = "min_price",
     return [F.min(non_nan(value)).alias(low), F.max(non_nan(value)).alias(high)]
 
 
+def grouped_min(df: DataFrame, key: Keys, value: str = "price", name: str = "min_price") -> DataFrame:
+    """Smallest value per key, ignoring NaN (NULL when only NaN)."""
+    return df.groupBy(*_keys(key)).agg(F.min(non_nan(value)).alias(name))
+
+
+def grouped_max(df: DataFrame, key: Keys, value: str = "price", name: str = "max_price") -> DataFrame:
+    """Largest value per key, ignoring NaN (NULL when only NaN)."""
+    return df.groupBy(*_keys(key)).agg(F.max(non_nan(value)).alias(name))
+
+
 def grouped_range(df: DataFrame, key: Keys, value: str = "price") -> DataFrame:
-    """Smallest and largest value per key, ignoring NaN."""
+    """Smallest and largest value per key, ignoring NaN, in one pass."""
     return df.groupBy(*_keys(key)).agg(*range_measures(value))
 
 
