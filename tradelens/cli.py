@@ -26,7 +26,8 @@ def available_jobs() -> dict:
     jobs = {}
     for module in MODULES:
         for name, member in vars(module).items():
-            if name.endswith("_job") and not name.startswith("_") and callable(member):
+            if (name.endswith("_job") and not name.startswith("_") and callable(member)
+                    and name != "table_job"):
                 jobs[name[:-len("_job")]] = member
     return jobs
 
@@ -35,7 +36,8 @@ def main(argv: list[str] | None = None) -> int:
     """Parse the arguments, run the chosen report and write or show it."""
     jobs = available_jobs()
     parser = argparse.ArgumentParser(prog="tradelens", description=__doc__.splitlines()[0])
-    parser.add_argument("report", choices=sorted(jobs))
+    parser.add_argument("report", choices=sorted(jobs), metavar="report",
+                        help="one of: " + ", ".join(sorted(jobs)))
     parser.add_argument("--tables", required=True, help="folder holding <table>.parquet folders")
     parser.add_argument("--output", help="where the job writes its result")
     parser.add_argument("--show", type=int, default=50, help="rows to print when not writing")
