@@ -39,6 +39,7 @@ from tradelens.operators.lines import (
     SEMICOLON,
     Layout,
     first_field,
+    lines_of_country,
     parse_lines,
     where_all,
     with_exact_fields,
@@ -84,13 +85,6 @@ def transactions_by_flow(lines: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- values
 
-def lines_of_country(lines: DataFrame, country: str) -> DataFrame:
-    """Lines whose first field equals ``country`` ignoring case.  Tested on
-    the raw text before the line is split, so the other countries' lines
-    (most of the input) are never parsed."""
-    return lines.where(equals_ignore_case(first_field("value"), country))
-
-
 def brazil_transaction_average(lines: DataFrame, country: str = "Brazil",
                                scale: int | None = None) -> DataFrame:
     """Mean value per year for one country, all flows, over lines with
