@@ -103,3 +103,8 @@ def test_safe_mean(spark):
     df = spark.createDataFrame([(10.0, 2), (0.0, 0), (float("nan"), 3)], "t double, n long")
     got = [r[0] for r in df.select(safe_mean("t", "n")).collect()]
     assert got[:2] == [5.0, 0.0] and math.isnan(got[2])
+
+
+def test_separator_is_one_character():
+    with pytest.raises(ValueError):
+        split_fields("value", ";;")

@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 
 
 def _literal_pattern(sep: str) -> str:
-    """A Java regular expression that matches ``sep`` literally."""
-    if len(sep) == 1 and sep.isalnum():
-        return sep
-    return "".join("\\" + ch if not ch.isalnum() else ch for ch in sep)
+    """A Java regular expression that matches the character ``sep``."""
+    return sep if sep.isalnum() else "\\" + sep
 
 
 def split_fields(line: Column | str, sep: str = ";") -> Column:
-    """Array of the fields of ``line``, trailing empty fields removed."""
+    """Array of the fields of ``line``, trailing empty fields removed.
+    ``sep`` is a single character."""
+    if len(sep) != 1:
+        raise ValueError(f"the field separator must be one character, got {sep!r}")
     line = F.col(line) if isinstance(line, str) else line
     return F.split(F.rtrim(line, F.lit(sep)), _literal_pattern(sep), -1)
 
