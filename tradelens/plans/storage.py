@@ -178,8 +178,8 @@ def merge_year_counts(spark: SparkSession, root: str, lines: DataFrame,
 
 
 def incremental_year_count_upsert_job(spark: SparkSession, tables_dir: str,
-                                      output: str | None = None, rounds: int = 3) -> DataFrame:
-    """Merge trade_lines into a stored per-year table in ``rounds`` runs of
+                                      output: str | None = None, runs: int = 3) -> DataFrame:
+    """Merge trade_lines into a stored per-year table in ``runs`` merges of
     consecutive landing dates, oldest first, then re-run the last one (a
     no-op), and return the stored table.  The lines are counted per date
     and year once; every run merges from that small table."""
@@ -190,7 +190,7 @@ def incremental_year_count_upsert_job(spark: SparkSession, tables_dir: str,
     if first is None:
         return spark.createDataFrame([], "year string, n_transactions bigint, last_landed_date date")
     span = (last - first).days
-    cutoffs = [first + dt.timedelta(days=span * k // rounds) for k in range(1, rounds)] + [last]
+    cutoffs = [first + dt.timedelta(days=span * k // runs) for k in range(1, runs)] + [last]
     for cutoff in cutoffs + [last]:
         merge_daily_counts(spark, root, daily, through=cutoff)
     return year_counts_snapshot(spark, root)
