@@ -7,6 +7,8 @@ from __future__ import annotations
 import math
 import os
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tradelens.plans import line_quality as Q
@@ -93,3 +95,37 @@ def test_duplicate_lines_brute_force(spark):
     df = _lines(spark, [(v, f, o, "2017-01-01") for v, f, o in rows])
     got = sorted(map(tuple, Q.duplicate_line_report(df).collect()))
     assert got == [("", 2, 2), ("x", 3, 2)]
+
+
+_file_contents = st.lists(st.tuples(st.integers(0, 3), st.sampled_from(["x;1", "y;2", "z"])),
+                          min_size=1, max_size=3)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from([c for c in "abcdefg"]), st.integers(1, 3), _file_contents),
+                min_size=1, max_size=7, unique_by=lambda f: f[0]),
+       st.data())
+def test_resent_files_property(spark, files, data):
+    # Made-up files: a file reuses another's content when told to, and some
+    # rows are stored twice.
+    rows, contents = [], {}
+    for name, day, content in files:
+        if contents and data.draw(st.booleans()):
+            content = sorted(data.draw(st.sampled_from(sorted(contents.values()))))
+        by_offset = {}
+        for offset, value in content:
+            by_offset.setdefault(offset, value)
+        contents[name] = frozenset(by_offset.items())
+        stamp = f"2017-01-0{day}"
+        for offset, value in by_offset.items():
+            rows.append((value, name, offset, stamp))
+        if by_offset and data.draw(st.booleans()):
+            rows.append(rows[-1])
+    got = sorted((r.file, r.original_file, r.n_lines) for r in Q.resent_file_detection(_lines(spark, rows)).collect())
+    landed = {name: f"2017-01-0{day}" for name, day, _ in files}
+    expected = []
+    for name, content in contents.items():
+        same = sorted((landed[o], o) for o, c in contents.items() if c == content)
+        if same[0][1] != name:
+            expected.append((name, same[0][1], len(content)))
+    assert got == sorted(expected)
