@@ -93,3 +93,36 @@ def test_ignore_case_matches_model(spark, values, target):
 def test_model_covers_hex_and_suffixes():
     assert model_number(" 0x1.8p1 ") == 3.0 and model_number("40f") == 40.0
     assert model_number("nan") is None and model_number("-Infinity") == -math.inf
+
+
+HEADER = ("country_or_area;year;comm_code;commodity;flow;trade_usd;"
+          "weight_kg;quantity_name;quantity;category")
+
+
+def model_reason(line: str):
+    parts = model_fields(line)
+    if line == HEADER:
+        return "header"
+    if line.rstrip(";") == "":
+        return "blank"
+    if len(parts) < 10:
+        return "short"
+    if len(parts) > 10:
+        return "long"
+    return "bad_price" if model_number(parts[5]) is None else None
+
+
+field_values = st.sampled_from(["Brazil", "", " 2016", "1", "n/a", "7.5", "NaN", "x;y", "1,5", ";"])
+random_lines = st.one_of(
+    st.just(HEADER), st.just(""), st.just(";;;"),
+    st.lists(field_values, min_size=1, max_size=12).map(";".join))
+
+
+@SETTINGS
+@given(st.lists(random_lines, min_size=1, max_size=40))
+def test_quarantine_reason_matches_model(spark, values):
+    from tradelens.plans.line_quality import classify_lines
+    df = spark.createDataFrame([(v, "f", i, None) for i, v in enumerate(values)],
+                               "value string, file string, offset long, landed_at timestamp")
+    for row in classify_lines(df).select("offset", "reason").collect():
+        assert row.reason == model_reason(values[row.offset]), values[row.offset]
