@@ -129,3 +129,44 @@ def test_resent_files_property(spark, files, data):
         if same[0][1] != name:
             expected.append((name, same[0][1], len(content)))
     assert got == sorted(expected)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from("abcdef"), st.integers(1, 3),
+                          st.lists(st.sampled_from(["B;2015;x", "B;2016", "B", "C;2015;;"]),
+                                   min_size=1, max_size=4)),
+                min_size=1, max_size=5, unique_by=lambda f: f[0]),
+       st.data())
+def test_deduplicated_year_counts_property(spark, files, data):
+    # Made-up files; some repeat another file's lines, some rows are stored twice.
+    rows, contents, landed = [], {}, {}
+    for name, day, lines_ in files:
+        if contents and data.draw(st.booleans()):
+            lines_ = [v for _, v in sorted(data.draw(st.sampled_from(sorted(contents.values()))))]
+        content = frozenset(enumerate(lines_))
+        contents[name], landed[name] = content, f"2017-01-0{day}"
+        for offset, value in content:
+            rows.append((value, name, offset, landed[name]))
+            if data.draw(st.booleans()):
+                rows.append((value, name, offset, landed[name]))
+    resent = {n for n, c in contents.items()
+              if sorted((landed[o], o) for o, k in contents.items() if k == c)[0][1] != n}
+
+    def year(value):
+        parts = value.split(";")
+        while len(parts) > 1 and parts[-1] == "":
+            parts.pop()
+        return parts[1] if len(parts) >= 2 else None
+
+    expected = {}
+    for value, name, _, _ in rows:
+        if year(value) is not None:
+            expected.setdefault(year(value), [0, 0])[1] += 1
+    for name, content in contents.items():
+        if name not in resent:
+            for _, value in content:
+                if year(value) is not None:
+                    expected[year(value)][0] += 1
+    got = {r.year: [r.n_transactions, r.n_raw]
+           for r in Q.deduplicated_transactions_per_year(_lines(spark, rows)).collect()}
+    assert got == expected
