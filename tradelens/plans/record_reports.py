@@ -2,8 +2,8 @@
 distributions, reconciliations and profiles.
 
 Unless a report says otherwise it counts each transaction once: records
-loaded twice share a record_id and are collapsed first, keeping only the
-columns the report reads.  Countries, flows and categories are kept as
+loaded twice share a record_id and are collapsed after the report's filter,
+keeping only the columns the report goes on to use.  Countries, flows and categories are kept as
 stored (case-sensitive, untrimmed).  ``TOTAL`` rows are summaries of other
 rows, so most reports leave them out.
 """
