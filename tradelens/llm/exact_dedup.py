@@ -59,9 +59,11 @@ def exact_duplicates(docs: DataFrame, identifier: Callable[[Column], Column] = F
     recipes = (recipes.withColumn("clashes", clashes)
                .select("doc_id", "text_sha256", F.concat_ws(" ", verified).alias("recipe")))
 
-    groups = (recipes.groupBy("recipe")
-              .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-              .where("group_size > 1"))
+    # Stored, so that both sides of the join are plain exchanges: a group of very many
+    # copies is then split over tasks.
+    groups = stored(recipes.groupBy("recipe")
+                    .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+                    .where("group_size > 1"), "groups")
     return (recipes.join(groups, "recipe", "left")
             .select("doc_id", F.coalesce("keep_id", "doc_id").alias("keep_id"),
                     F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
