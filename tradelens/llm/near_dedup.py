@@ -182,7 +182,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
         F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.concat_ws(
             ":", "cluster", F.least("block", other), F.greatest("block", other))))
     wanted = members.join(blocks, "cluster").select("cluster", "doc_id", F.explode(task).alias("task"))
-    shingles = (wanted.join(docs, "doc_id")
+    # Texts are always met by doc_id: the plan, and so what moves, is the same at every size.
+    shingles = (wanted.hint("merge").join(docs, "doc_id")
                 .select("task", "cluster", "doc_id", "text")
                 .mapInArrow(_sets, "task string, cluster long, doc_id long, shingles binary"))
 
