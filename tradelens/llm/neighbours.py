@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from tradelens.sources.tables import read_table
 
 #: Projections, and the share of them whose windows must hold a vector.
-LINES, COLLISIONS = 48, 0.6
-#: Each step takes so many times the share of vectors that the last one's windows held.
-WIDER, FIRST_SHARE = 1.6, 0.02
+LINES, COLLISIONS = 128, 0.6
+#: Windows grow by WIDER a step, from FIRST_SHARE of a line's spread to either side.
+WIDER, FIRST_SHARE = 1.15, 0.25
 #: Vectors verified for a query before it stops widening, per neighbour wanted.
-VERIFIED = 40
+VERIFIED = 100
 #: Rows of one block of vectors and of one block of queries.
 BLOCK_ROWS, QUERY_ROWS = 32_768, 4_096
 
@@ -32,19 +32,23 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
     when its windows hold the whole block.
     """
     lines = np.random.default_rng(seed).standard_normal((vectors.shape[1], LINES))
-    along, own = vectors @ lines, queries @ lines
-    order = np.argsort(along, axis=0, kind="stable")
-    ordered = np.take_along_axis(along, order, axis=0)
+    along, own = np.ascontiguousarray((vectors @ lines).T), queries @ lines
+    order = np.argsort(along, axis=1, kind="stable").astype(np.int32)
+    ordered = np.take_along_axis(along, order, axis=1)
     n, needed = len(vectors), int(np.ceil(COLLISIONS * LINES))
-    spread = ordered[min(n - 1, int(0.84 * n))] - ordered[int(0.16 * n)] + 1e-12
+    spread = ordered[:, int(0.84 * n)] - ordered[:, int(0.16 * n)] + 1e-12 * (1 + np.abs(along).max())
     found = []
     for query_id, query, place in zip(query_ids, queries, own):
-        width, last = FIRST_SHARE, np.zeros(0, np.int64)
+        width, last, counts = FIRST_SHARE, np.zeros(0, np.int64), np.zeros(n, np.int64)
+        low = high = [int(np.searchsorted(ordered[i], place[i])) for i in range(LINES)]
         while True:
-            # The same relative width on every line, centred on the query.
-            low = [np.searchsorted(ordered[:, i], place[i] - width * spread[i], "left") for i in range(LINES)]
-            high = [np.searchsorted(ordered[:, i], place[i] + width * spread[i], "right") for i in range(LINES)]
-            counts = np.bincount(np.concatenate([order[a:b, i] for i, (a, b) in enumerate(zip(low, high))]), minlength=n)
+            # The same relative width on every line, centred on the query; only what is new in a window is counted.
+            wider_low = [int(np.searchsorted(ordered[i], place[i] - width * spread[i], "left")) for i in range(LINES)]
+            wider_high = [int(np.searchsorted(ordered[i], place[i] + width * spread[i], "right")) for i in range(LINES)]
+            counts += np.bincount(np.concatenate(
+                [order[i, a:b] for i, (a, b) in enumerate(zip(wider_low, low))]
+                + [order[i, a:b] for i, (a, b) in enumerate(zip(high, wider_high))]), minlength=n)
+            low, high = wider_low, wider_high
             last = np.flatnonzero((counts >= needed) & (ids != query_id))
             if len(last) >= VERIFIED * k or sum(high) - sum(low) == n * LINES:
                 break
