@@ -23,7 +23,7 @@ from tradelens.llm.textbytes import RangeHash, text_bytes, text_slices
 from tradelens.sources.tables import read_table
 
 LENGTH, SEED = 100, 24
-#: Places of a run at most, and distinct runs of a seed beyond which each place travels by its own bytes.
+#: Places of a run at most, and distinct runs of a seed beyond which each place is settled by its own hash.
 RUN_PLACES, SHARED_RUNS = 512, 10_000
 #: Bytes of runs that a task sorts together, about.
 SORTED_BYTES = 1 << 23
@@ -100,7 +100,8 @@ CUT = "seed long, doc_id long, start long, piece binary, settled boolean"
 
 
 def _cut_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of the wanted runs; those of crowded seeds place by place."""
+    """The bytes of the wanted runs.  Runs of crowded seeds come place by place, with the
+    hash of the string there for a seed and no bytes."""
     for rows in text_slices(batches):
         out: list[tuple] = []
         single: list[tuple] = []
@@ -116,7 +117,7 @@ def _cut_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at = np.arange(len(single)) * LENGTH
             keys = RangeHash(joined)(at, at + LENGTH)
             later = _later_ones([keys], np.array([s[0] for s in single]), np.array([s[1] for s in single]))
-            out += [(k, *s, settled) for k, s, settled in zip(keys.view(np.int64).tolist(), single, later.tolist())]
+            out += [(k, s[0], s[1], None, settled) for k, s, settled in zip(keys.view(np.int64).tolist(), single, later.tolist())]
         if out:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.bool_()))],
@@ -181,10 +182,12 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     tasks = max(1, shuffle_partitions(docs.sparkSession), total // SORTED_BYTES)
     wanted = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("seed", "start", "places", "crowded")).alias("runs"))
     pieces = stored(docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id").mapInArrow(_cut_runs, CUT), "pieces")
-    sorted_out = (pieces.where("NOT settled").groupBy(F.pmod(F.xxhash64("seed"), F.lit(tasks)).alias("task"))
+    alone = pieces.where("piece IS NULL").withColumn(
+        "settled", F.col("settled") | (F.row_number().over(seed.orderBy("doc_id", "start")) > 1))
+    sorted_out = (pieces.where("piece IS NOT NULL").groupBy(F.pmod(F.xxhash64("seed"), F.lit(tasks)).alias("task"))
                   .applyInArrow(_repeats, "doc_id long, start long, end long"))
     return (runs.where("repeated").select("doc_id", "start", (F.col("start") + F.col("places") + LENGTH - 1).alias("end"))
-            .unionByName(pieces.where("settled").select("doc_id", "start", (F.col("start") + LENGTH).alias("end")))
+            .unionByName(alone.where("settled").select("doc_id", "start", (F.col("start") + LENGTH).alias("end")))
             .unionByName(sorted_out))
 
 
