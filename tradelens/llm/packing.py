@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
@@ -26,7 +27,7 @@ from tradelens.sources.tables import read_table
 
 CAPACITY, END_ID = 4096, 1
 #: Words whose ids a task's process remembers.
-REMEMBERED = 1 << 19
+REMEMBERED = 3 << 18
 
 #: Separators that str.split() takes for white space and the tokenizer does not.
 CONTROLS = re.compile("[\x1c-\x1f]")
@@ -45,7 +46,7 @@ def _tokenizer(path: str) -> tuple:
 
 
 def token_ids(texts: list[str], path: str) -> list[np.ndarray]:
-    """The ids of each text as little-endian unsigned 32-bit integers.
+    """The ids of each text as unsigned 32-bit integers.
 
     The tokenizer drops white space and never joins characters across it, so each
     distinct word is encoded once and its ids are used wherever it stands.
@@ -54,12 +55,12 @@ def token_ids(texts: list[str], path: str) -> list[np.ndarray]:
     if len(known) > REMEMBERED:
         known.clear()
     words = [[w for w in WHITE_SPACE.split(text) if w] if CONTROLS.search(text) else text.split() for text in texts]
-    new = list({w for text in words for w in text if w not in known})
+    new = list(set().union(*words) - known.keys())
     for at in range(0, len(new), 4096):
-        part = new[at:at + 4096]
-        for word, found in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-            known[word] = np.array(found.ids, "<u4").tobytes()
-    return [np.frombuffer(b"".join([known[w] for w in text]), "<u4") for text in words]
+        some = new[at:at + 4096]
+        for word, found in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+            known[word] = array("I", found.ids).tobytes()
+    return [np.frombuffer(b"".join(map(known.__getitem__, text)), np.uint32) for text in words]
 
 
 def _pieces(tokenizer: str, capacity: int):
