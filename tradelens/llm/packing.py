@@ -27,7 +27,7 @@ from tradelens.sources.tables import read_table
 
 CAPACITY, END_ID = 4096, 1
 #: Words whose ids a task's process remembers.
-REMEMBERED = 3 << 18
+REMEMBERED = 1 << 19
 
 #: Separators that str.split() takes for white space and the tokenizer does not.
 CONTROLS = re.compile("[\x1c-\x1f]")
@@ -55,7 +55,7 @@ def token_ids(texts: list[str], path: str) -> list[np.ndarray]:
     if len(known) > REMEMBERED:
         known.clear()
     words = [[w for w in WHITE_SPACE.split(text) if w] if CONTROLS.search(text) else text.split() for text in texts]
-    new = list(set().union(*words) - known.keys())
+    new = [w for w in set().union(*words) if w not in known]
     for at in range(0, len(new), 4096):
         some = new[at:at + 4096]
         for word, found in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
