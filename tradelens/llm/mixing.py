@@ -140,7 +140,8 @@ def mixture(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float
     slots = (runs.repartition(shards, "shard", "source_key")
              .select("source_key", "shard", "blocks", "seed", F.explode(F.sequence("first", "last")).alias("slot"))
              .mapInPandas(_slots, "source_key string, shard int, slot long, block long"))
-    return documents, slots.join(parts, ["source_key", "block"]).select(
+    # Slots grow with the corpus, though they are planned from a small table: they are never broadcast.
+    return documents, slots.hint("merge").join(parts, ["source_key", "block"]).select(
         "doc_id", "source_key", "shard", "slot", "from_word", "n_words")
 
 
