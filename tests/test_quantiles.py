@@ -51,3 +51,15 @@ def test_exact_median_property(spark, rows, partitions):
     for k, v in rows:
         expected.setdefault(k, []).append(v)
     assert got == {k: (len(vals), statistics.median(vals)) for k, vals in expected.items()}
+
+
+def test_median_needs_no_reused_exchange_and_keeps_null_keys(spark):
+    rows = [(None if i % 3 == 0 else i % 3, float(i * 7 % 101)) for i in range(300)]
+    df = spark.createDataFrame(rows, "k int, v double")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = {r.k: r["median"] for r in exact_median(df, ["k"], "v").collect()}
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    want = {r.k: r.m for r in df.groupBy("k").agg({"v": "median"}).toDF("k", "m").collect()}
+    assert got == want

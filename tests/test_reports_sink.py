@@ -94,3 +94,12 @@ def test_count_job_round_trip(spark, scratch, tmp_path):
     lines(spark, CLEAN).write.parquet(str(tables / "trade_lines.parquet"))
     back = R.transactions_per_year_job(spark, str(tables), output=os.path.join(scratch, "y"))
     assert sorted(tuple(r) for r in back.collect()) == [("2014", 1), ("2015", 2), ("2016", 5)]
+
+
+def test_keys_with_tabs_and_carriage_returns_come_back_as_written(spark, scratch):
+    from tradelens.sources import read_report_lines, write_report
+    rows = [("2016\t7", 2), ("20\r16", 1), ("2017", 5)]  # made up
+    path = f"{scratch}/report"
+    write_report(spark.createDataFrame(rows, "year string, n long"), path, "year", "n")
+    back = read_report_lines(spark, path, ["year", "n"]).collect()
+    assert sorted((r.year, int(r.n)) for r in back) == sorted(rows)

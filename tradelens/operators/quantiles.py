@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradelens.session import work_dir
+
 
 def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "median",
                  count_name: str = "n", partitions: int | None = None) -> DataFrame:
@@ -33,6 +35,9 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "me
                .sortWithinPartitions(*keys, "_v", "_t")
                .select(*keys, "_v", F.spark_partition_id().alias("_part"),
                        F.monotonically_increasing_id().alias("_id")))
+    # Both branches below must see the same partitions, whatever the optimizer reuses.
+    work_dir(df.sparkSession)
+    ordered = ordered.checkpoint()
     spans = ordered.groupBy(*keys, "_part").agg(
         F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
     earlier = (Window.partitionBy(*keys).orderBy("_part")
@@ -44,10 +49,13 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "me
     high = F.floor(F.col(count_name) / 2)
     last = F.col("_before") + F.col("_cnt") - 1
     targets = spans.where(low.between(F.col("_before"), last) | high.between(F.col("_before"), last))
-    targets = targets.select(*keys, "_part", "_first", "_before", count_name,
+    targets = targets.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)], F.col("_part").alias("_at"), "_first", "_before", count_name,
                              low.alias("_low"), high.alias("_high"))
     rank = F.col("_id") - F.col("_first") + F.col("_before")
-    picked = (ordered.join(targets, keys + ["_part"])
+    same = F.col("_part") == F.col("_at")
+    for i, key in enumerate(keys):
+        same &= F.col(key).eqNullSafe(F.col(f"_key{i}"))
+    picked = (ordered.join(targets, same)
               .where((rank == F.col("_low")) | (rank == F.col("_high"))))
     # For an odd count both middle ranks are one row; it counts twice in the
     # mean so that every group averages exactly two entries.

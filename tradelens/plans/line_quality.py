@@ -235,10 +235,12 @@ def deduplicated_transactions_per_year(lines: DataFrame) -> DataFrame:
 
 def sample_lines_for_review(lines: DataFrame, fraction: float = 0.01,
                             seed: int = 20170101) -> DataFrame:
-    """Each line kept independently with probability ``fraction``; the same
-    seed over the same input files gives the same rows."""
-    return lines.select("value", "file", "offset", "landed_at").sample(
-        withReplacement=False, fraction=fraction, seed=seed)
+    """Each line kept independently with probability ``fraction``, by a hash of its
+    place in the table's files and ``seed``; the same seed over the same files gives
+    the same rows, however the files are split into tasks."""
+    place = F.xxhash64(F.col("_metadata.file_name"), F.col("_metadata.row_index"), F.lit(seed))
+    return (lines.where(F.pmod(place, F.lit(1_000_000)) < int(fraction * 1_000_000))
+            .select("value", "file", "offset", "landed_at"))
 
 
 field_count_profile_job = table_job(field_count_profile, "trade_lines")

@@ -52,7 +52,13 @@ def write_report(df: DataFrame, path: str, key: str | Sequence[str],
 
 
 def read_report_lines(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
-    """Read a written report back as string columns ``names`` split at tabs."""
-    parts = F.split(F.col("value"), "\t", -1)
-    return spark.read.text(path).select(
-        *[F.get(parts, i).alias(name) for i, name in enumerate(names)])
+    """Read a written report back as string columns ``names``.
+
+    A line is split at its last tabs, so the first column comes back exactly as
+    written even when it holds tabs or carriage returns itself.
+    """
+    parts, rest = F.split(F.col("value"), "\t", -1), len(names) - 1
+    first = F.array_join(F.slice(parts, F.lit(1), F.size(parts) - rest), "\t")
+    return spark.read.option("lineSep", "\n").text(path).select(
+        first.alias(names[0]),
+        *[F.element_at(parts, i - rest - 1).alias(name) for i, name in enumerate(names) if i])
