@@ -124,41 +124,45 @@ def _cut_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [c.split()[0] for c in CUT.split(", ")])
 
 
-def refined_buckets(data: np.ndarray, length: int = LENGTH) -> np.ndarray:
-    """Equal numbers for places of ``data`` where the same ``length`` bytes begin.
-
-    Starts from buckets of 8 bytes.  A bucket of several places is sorted by the
-    bucket found a number of bytes later, which doubles the depth each time, as the
-    later bucket has been refined to the same depth before.  Buckets of one place
-    are left alone.  The last ``length`` - 1 places have no meaning.
+def refined_buckets(data: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
+    """Places of ``data`` whose ``length`` bytes also begin elsewhere, and the bucket of each.
+
+    Places with equal bytes have equal buckets.  Starts from buckets of 8 bytes.  A
+    bucket of several places is sorted by the bucket found a number of bytes later,
+    which doubles the depth each time, as the later bucket has been refined to the
+    same depth before.  Places alone in their bucket are left alone.  Among the last
+    ``length`` - 1 places the answer has no meaning.
     """
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     grams = np.lib.stride_tricks.sliding_window_view(padded, 8)[:len(data)]
-    bucket = np.unique(np.ascontiguousarray(grams).view(np.uint64).reshape(-1), return_inverse=True)[1].astype(np.int64)
-    depth = 8
+    _, bucket, size = np.unique(np.ascontiguousarray(grams).view(np.uint64).reshape(-1),
+                                return_inverse=True, return_counts=True)
+    shared = np.flatnonzero(size[bucket] > 1)
+    depth, unused = 8, len(data)
     while depth < length:
         step = min(depth, length - depth)
-        shared = np.flatnonzero(np.bincount(bucket)[bucket] > 1)
         later = bucket[np.minimum(shared + step, len(data) - 1)]
-        refined = np.unique(bucket[shared] << 32 | later, return_inverse=True)[1]
-        bucket = bucket.copy()
-        bucket[shared] = refined + len(data)
-        bucket = np.unique(bucket, return_inverse=True)[1]
+        _, refined, size = np.unique(bucket[shared] << 32 | later, return_inverse=True, return_counts=True)
+        bucket[shared] = refined + unused
+        shared = shared[size[refined] > 1]
+        unused += len(data)
         depth += step
-    return bucket
+    return shared, bucket[shared]
 
 
 def _repeats(pieces: pa.Table) -> pa.Table:
     """Spans of the pieces that stand in an earlier one, or earlier in their own."""
+    # No string begins in two pieces, so places follow the order of the corpus.
+    pieces = pieces.sort_by([("doc_id", "ascending"), ("start", "ascending")])
     data, offsets = text_bytes(pieces["piece"].combine_chunks())
-    bucket = refined_buckets(data)
-    places = np.arange(len(data))
+    places, bucket = refined_buckets(data)
     row = np.searchsorted(offsets, places, "right") - 1
-    places = places[places + LENGTH <= offsets[row + 1]]
-    row = row[places]
+    inside = places + LENGTH <= offsets[row + 1]
+    places, row, bucket = places[inside], row[inside], bucket[inside]
+    later = np.ones(len(places), bool)
+    later[np.unique(bucket, return_index=True)[1]] = False
+    places, row = places[later], row[later]
     start = pieces["start"].to_numpy()[row] + places - offsets[row]
-    later = _later_ones([bucket[places]], pieces["doc_id"].to_numpy()[row], start)
-    places, row, start = places[later], row[later], start[later]
     breaks = np.flatnonzero(np.diff(places, prepend=-2) != 1)
     last = np.append(breaks[1:], len(places))[:len(breaks)] - 1
     return pa.table({"doc_id": pieces["doc_id"].to_numpy()[row[breaks]], "start": start[breaks],
