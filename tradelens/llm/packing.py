@@ -12,7 +12,6 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
@@ -33,33 +32,55 @@ REMEMBERED = 1 << 19
 CONTROLS = re.compile("[\x1c-\x1f]")
 WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
 
+#: ASCII signs; a tokenizer that keeps letters and signs apart gives them ids of their own after a letter.
+SIGNS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+
 _tokenizers: dict[str, tuple] = {}
 
 
 def _tokenizer(path: str) -> tuple:
-    """The tokenizer at ``path`` with the words it has seen, once per process."""
+    """The tokenizer at ``path``, its special tokens and the words it has seen, once per process."""
     if path not in _tokenizers:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
-        _tokenizers[path] = Tokenizer.from_file(path), {}
+        tokenizer = Tokenizer.from_file(path)
+        _tokenizers[path] = tokenizer, [t.content for t in tokenizer.get_added_tokens_decoder().values()], {}
     return _tokenizers[path]
 
 
+def _encode(words: list[str], tokenizer, special: str) -> list[bytes]:
+    """The ids of each word, from one text in which ``special`` stands between words."""
+    ids = np.array(tokenizer.encode_batch_fast([special.join(words)], add_special_tokens=False)[0].ids, np.uint32)
+    ends = np.flatnonzero(ids == tokenizer.token_to_id(special))
+    if len(ends) != len(words) - 1:  # a word holds that token itself
+        return [np.array(found.ids, np.uint32).tobytes()
+                for found in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    data, ends = ids.tobytes(), (4 * ends).tolist()
+    return [data[a:b] for a, b in zip([0, *(e + 4 for e in ends)], [*ends, len(data)])]
+
+
 def token_ids(texts: list[str], path: str) -> list[np.ndarray]:
     """The ids of each text as unsigned 32-bit integers.
 
-    The tokenizer drops white space and never joins characters across it, so each
-    distinct word is encoded once and its ids are used wherever it stands.
+    The tokenizer drops white space, never joins characters across it or a letter
+    with a sign after it, and has a special token.  So each distinct word is encoded
+    once, without the signs that end it, and its ids are used wherever it stands.
     """
-    tokenizer, known = _tokenizer(path)
+    tokenizer, specials, known = _tokenizer(path)
     if len(known) > REMEMBERED:
         known.clear()
     words = [[w for w in WHITE_SPACE.split(text) if w] if CONTROLS.search(text) else text.split() for text in texts]
-    new = [w for w in set().union(*words) if w not in known]
-    for at in range(0, len(new), 4096):
-        some = new[at:at + 4096]
-        for word, found in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-            known[word] = array("I", found.ids).tobytes()
+    new, cut = {w for w in set().union(*words) if w not in known}, {}
+    for word in new:
+        start = word.rstrip(SIGNS)
+        if len(start) < len(word) and "a" <= start[-1:] <= "z" and not any(s in word for s in specials):
+            cut[word] = start, word[len(start):]
+    parts = [w for w in (new - cut.keys()).union(*cut.values()) if w not in known]
+    for at in range(0, len(parts), 4096):
+        some = parts[at:at + 4096]
+        known.update(zip(some, _encode(some, tokenizer, specials[0])))
+    for word, (start, signs) in cut.items():
+        known[word] = known[start] + known[signs]
     return [np.frombuffer(b"".join(map(known.__getitem__, text)), np.uint32) for text in words]
 
 
