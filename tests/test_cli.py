@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from tradelens import cli
 
 
@@ -26,6 +28,22 @@ def test_cli_writes_parquet_for_plain_reports(spark, small, tmp_path):
     assert spark.read.parquet(out).count() > 0
 
 
+def test_cli_reads_text_files_for_another_country(spark, tmp_path):
+    (tmp_path / "landed").mkdir()
+    for i, price in enumerate((10, 20)):  # made-up lines
+        (tmp_path / "landed" / f"{i}.csv").write_text(
+            f"Chile;2015;1;x;Import;{price};1;kg;1;c\nBrazil;2015;1;x;Import;7;1;kg;1;c\n")
+    out = str(tmp_path / "report")
+    assert cli.main(["brazil_transaction_average", "--text", str(tmp_path / "landed"), "--country", "Chile",
+                     "--output", out]) == 0
+    assert [r.value for r in spark.read.text(out).collect()] == ["2015\t15.0"]
+
+
+def test_cli_refuses_options_that_a_report_does_not_take(small):
+    with pytest.raises(SystemExit):
+        cli.main(["transactions_per_year", "--tables", small, "--country", "Chile"])
+
+
 def test_cli_custom_summary_from_sql_expressions(spark, small, tmp_path):
     out = str(tmp_path / "summary")
     assert cli.main(["custom_summary", "--tables", small, "--output", out,

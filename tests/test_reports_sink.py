@@ -7,6 +7,7 @@ import glob
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tradelens.plans import line_reports as R
 from tradelens.sources.reports import write_report
@@ -103,3 +104,16 @@ def test_keys_with_tabs_and_carriage_returns_come_back_as_written(spark, scratch
     write_report(spark.createDataFrame(rows, "year string, n long"), path, "year", "n")
     back = read_report_lines(spark, path, ["year", "n"]).collect()
     assert sorted((r.year, int(r.n)) for r in back) == sorted(rows)
+
+
+def test_large_reports_are_written_by_several_tasks_in_key_order(spark, scratch):
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k")
+    try:
+        counts = spark.range(20_000).select(F.col("id").cast("string").alias("category"), F.lit(1).alias("n"))
+        write_report(counts, f"{scratch}/large", "category", "n")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.minPartitionSize")
+    keys = [line.split("\t")[0] for f in _files(f"{scratch}/large") for line in open(f)]
+    assert len(_files(f"{scratch}/large")) > 1 and keys == sorted(map(str, range(20_000)))

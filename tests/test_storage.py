@@ -8,6 +8,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from tests.conftest import assert_same_rows, rows
 from tradelens.plans import storage as S
 from tradelens.plans.line_reports import transactions_per_year
 
@@ -87,3 +88,9 @@ def test_store_backed_average_prunes_years(spark, scratch):
     partition_filters = text[text.index("PartitionFilters: ["):]
     assert "2016" in partition_filters[:partition_filters.index("]")]
     assert [tuple(r) for r in report.collect()] == [("2016", 100.0)]
+
+
+def test_average_from_an_existing_store_reads_no_lines(spark, small, scratch):
+    S.partitioned_trade_store_job(spark, small, output=f"{scratch}/store")
+    got = S.store_backed_brazil_average_job(spark, f"{scratch}/no-tables", store=f"{scratch}/store")
+    assert_same_rows(rows(got), rows(S.store_backed_brazil_average_job(spark, small)))

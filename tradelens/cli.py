@@ -3,6 +3,10 @@
     spark-submit --py-files tradelens.zip tradelens/cli.py \\
         brazil_export_transaction_average --tables /data/trade --output /reports/export_average
 
+The core reports also read landed text files and take other filters:
+
+    python -m tradelens brazil_transaction_average --text /landing/2016 --country Chile
+
 Jobs that write (text reports, stores, tables) put their output at
 ``--output`` when the job accepts one, or under ``spark.checkpoint.dir``.
 Other reports are written as Parquet to ``--output`` when it is given and
@@ -18,6 +22,8 @@ import sys
 from tradelens.plans import line_breakdowns, line_quality, line_reports, record_reports, storage
 from tradelens.session import build_session
 
+#: Arguments that are passed on to the jobs that take them.
+OPTIONS = {"country": str, "flow": str, "year": str, "n_files": int, "store": str}
 MODULES = (line_reports, line_breakdowns, line_quality, record_reports, storage)
 
 
@@ -38,7 +44,10 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tradelens", description=__doc__.splitlines()[0])
     parser.add_argument("report", choices=sorted(jobs), metavar="report",
                         help="one of: " + ", ".join(sorted(jobs)))
-    parser.add_argument("--tables", required=True, help="folder holding <table>.parquet folders")
+    parser.add_argument("--tables", help="folder holding <table>.parquet folders")
+    parser.add_argument("--text", help="core reports: text files to read instead of a table")
+    for name, kind in OPTIONS.items():
+        parser.add_argument(f"--{name.replace('_', '-')}", type=kind, help=f"{name} of the reports that take one")
     parser.add_argument("--output", help="where the job writes its result")
     parser.add_argument("--show", type=int, default=50, help="rows to print when not writing")
     parser.add_argument("--where", help="custom_summary: SQL row filter over the parsed lines (default: none)")
@@ -46,18 +55,24 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--measure", action="append", help="custom_summary: SQL aggregate (repeatable)")
     args = parser.parse_args(argv)
 
-    spark = build_session(f"tradelens-{args.report}")
     job = jobs[args.report]
-    takes_output = "output" in inspect.signature(job).parameters
+    takes = inspect.signature(job).parameters
+    options = {name: value for name in ("text", *OPTIONS) if (value := getattr(args, name)) is not None}
+    if unknown := sorted(options.keys() - takes.keys()):
+        parser.error(f"{args.report} does not take: {', '.join(unknown)}")
+    if not (args.tables or args.text or args.store):
+        parser.error("one of --tables, --text and --store is needed")
+    spark = build_session(f"tradelens-{args.report}")
+    takes_output = "output" in takes
     custom = args.report == "custom_summary" and (args.where or args.key or args.measure)
     if takes_output:
-        result = job(spark, args.tables, output=args.output)
+        result = job(spark, args.tables, output=args.output, **options)
     else:
         if custom:
             result = job(spark, args.tables, where=args.where or "true", key=args.key or "category",
                          measures=args.measure)
         else:
-            result = job(spark, args.tables)
+            result = job(spark, args.tables, **options)
         if args.output:
             result.write.mode("errorifexists").parquet(args.output)
     if not args.output:

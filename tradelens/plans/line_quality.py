@@ -4,7 +4,6 @@ duplicate and re-delivery detection, and review samples."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,19 +115,14 @@ def quarantine_bad_lines_job(spark: SparkSession, tables_dir: str,
     """Write quarantined lines (with reasons) to ``output/quarantine`` and
     clean parsed lines to ``output/clean``; return the quarantine table.
 
-    The input is scanned and classified once and kept on executor disks
-    while both tables are written (lost blocks are recomputed from the
-    input), then released.
+    The input is scanned once for each table, so no copy of it is kept.
     """
     root = output or fresh_path(spark, "quarantine")
-    classified = classify_lines(_table(spark, tables_dir)).persist(StorageLevel.DISK_ONLY)
-    try:
-        (classified.where(F.col("reason").isNull()).drop("reason", "value")
-         .write.mode("errorifexists").parquet(f"{root}/clean"))
-        bad = classified.where(F.col("reason").isNotNull()).select("file", "offset", "value", "reason")
-        bad.write.mode("errorifexists").parquet(f"{root}/quarantine")
-    finally:
-        classified.unpersist()
+    lines = _table(spark, tables_dir)
+    (classify_lines(lines).where(F.col("reason").isNull()).drop("reason", "value")
+     .write.mode("errorifexists").parquet(f"{root}/clean"))
+    bad = quarantine_bad_lines(lines)
+    bad.write.mode("errorifexists").parquet(f"{root}/quarantine")
     return spark.read.schema(bad.schema).parquet(f"{root}/quarantine")
 
 

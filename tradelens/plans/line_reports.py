@@ -49,10 +49,13 @@ from tradelens.operators.lines import (
 from tradelens.plans import duckdb_sql as sql
 from tradelens.session import fresh_path, work_dir
 from tradelens.sources.reports import read_report_lines, write_report
-from tradelens.sources.tables import read_table
+from tradelens.sources.tables import read_table, read_text_lines
 
 
-def _lines(spark: SparkSession, tables_dir: str, table: str = "trade_lines") -> DataFrame:
+def _lines(spark: SparkSession, tables_dir: str, table: str = "trade_lines",
+           text: str | None = None) -> DataFrame:
+    if text is not None:
+        return read_text_lines(spark, text).select("value")
     return read_table(spark, tables_dir, table).select("value")
 
 
@@ -138,71 +141,79 @@ def layout_average(lines: DataFrame, layout: Layout = COMMA, country: str = "Bra
 
 
 # ---------------------------------------------------------------- jobs
+#
+# Every job reads its table in ``tables_dir``, or the text files at ``text``
+# when that is given, and writes ``n_files`` report files (None: by size).
 
 def _count_job(spark: SparkSession, report: DataFrame, key: str, name: str,
-               output: str | None) -> DataFrame:
+               output: str | None, n_files: int | None) -> DataFrame:
     path = output or fresh_path(spark, name)
-    write_report(report, path, key, "n_transactions")
+    write_report(report, path, key, "n_transactions", n_files)
     back = read_report_lines(spark, path, [key, "n_transactions"])
     return back.select(key, F.col("n_transactions").cast("bigint"))
 
 
 def _average_job(spark: SparkSession, report: DataFrame, name: str,
-                 output: str | None) -> DataFrame:
+                 output: str | None, n_files: int | None) -> DataFrame:
     path = output or fresh_path(spark, name)
-    write_report(report, path, "year", "avg_price")
+    write_report(report, path, "year", "avg_price", n_files)
     back = read_report_lines(spark, path, ["year", "avg_price"])
     return back.select("year", F.col("avg_price").cast("double"))
 
 
-def brazil_transaction_count_job(spark: SparkSession, tables_dir: str,
-                                 output: str | None = None) -> DataFrame:
-    """Write the per-spelling Brazil count as a text report; return it read back."""
-    report = brazil_transaction_count(_lines(spark, tables_dir))
-    return _count_job(spark, report, "country", "brazil_transaction_count", output)
+def brazil_transaction_count_job(spark: SparkSession, tables_dir: str, output: str | None = None,
+                                 text: str | None = None, n_files: int | None = None,
+                                 country: str = "Brazil") -> DataFrame:
+    """Write one country's count per spelling as a text report; return it read back."""
+    report = brazil_transaction_count(_lines(spark, tables_dir, text=text), country)
+    return _count_job(spark, report, "country", "brazil_transaction_count", output, n_files)
 
 
-def transactions_per_year_job(spark: SparkSession, tables_dir: str,
-                              output: str | None = None) -> DataFrame:
+def transactions_per_year_job(spark: SparkSession, tables_dir: str, output: str | None = None,
+                              text: str | None = None, n_files: int | None = None) -> DataFrame:
     """Write the per-year count as a text report; return it read back."""
-    report = transactions_per_year(_lines(spark, tables_dir))
-    return _count_job(spark, report, "year", "transactions_per_year", output)
+    report = transactions_per_year(_lines(spark, tables_dir, text=text))
+    return _count_job(spark, report, "year", "transactions_per_year", output, n_files)
 
 
-def transactions_by_category_job(spark: SparkSession, tables_dir: str,
-                                 output: str | None = None) -> DataFrame:
+def transactions_by_category_job(spark: SparkSession, tables_dir: str, output: str | None = None,
+                                 text: str | None = None, n_files: int | None = None) -> DataFrame:
     """Write the per-category count as a text report; return it read back."""
-    report = transactions_by_category(_lines(spark, tables_dir))
-    return _count_job(spark, report, "category", "transactions_by_category", output)
+    report = transactions_by_category(_lines(spark, tables_dir, text=text))
+    return _count_job(spark, report, "category", "transactions_by_category", output, n_files)
 
 
-def transactions_by_flow_job(spark: SparkSession, tables_dir: str,
-                             output: str | None = None) -> DataFrame:
+def transactions_by_flow_job(spark: SparkSession, tables_dir: str, output: str | None = None,
+                             text: str | None = None, n_files: int | None = None) -> DataFrame:
     """Write the per-flow count as a text report; return it read back."""
-    report = transactions_by_flow(_lines(spark, tables_dir))
-    return _count_job(spark, report, "flow", "transactions_by_flow", output)
+    report = transactions_by_flow(_lines(spark, tables_dir, text=text))
+    return _count_job(spark, report, "flow", "transactions_by_flow", output, n_files)
 
 
-def brazil_transaction_average_job(spark: SparkSession, tables_dir: str,
-                                   output: str | None = None) -> DataFrame:
-    """Write Brazil's yearly average as a text report; return it read back."""
-    report = brazil_transaction_average(_lines(spark, tables_dir))
-    return _average_job(spark, report, "brazil_transaction_average", output)
+def brazil_transaction_average_job(spark: SparkSession, tables_dir: str, output: str | None = None,
+                                   text: str | None = None, n_files: int | None = None,
+                                   country: str = "Brazil") -> DataFrame:
+    """Write one country's yearly average as a text report; return it read back."""
+    report = brazil_transaction_average(_lines(spark, tables_dir, text=text), country)
+    return _average_job(spark, report, "brazil_transaction_average", output, n_files)
 
 
-def brazil_export_transaction_average_job(spark: SparkSession, tables_dir: str,
-                                          output: str | None = None) -> DataFrame:
-    """Write Brazil's yearly export average as a one-file text report; return it read back."""
-    report = brazil_export_transaction_average(_lines(spark, tables_dir))
-    return _average_job(spark, report, "brazil_export_transaction_average", output)
+def brazil_export_transaction_average_job(spark: SparkSession, tables_dir: str, output: str | None = None,
+                                          text: str | None = None, n_files: int | None = 1,
+                                          country: str = "Brazil", flow: str = "Export") -> DataFrame:
+    """Write the yearly average of one country and flow as a text report, in one
+    file unless told otherwise; return it read back."""
+    report = brazil_export_transaction_average(_lines(spark, tables_dir, text=text), country, flow)
+    return _average_job(spark, report, "brazil_export_transaction_average", output, n_files)
 
 
-def brazil_transaction_min_max_job(spark: SparkSession, tables_dir: str,
-                                   output: str | None = None) -> DataFrame:
-    """Write Brazil's 2016 range as a ``label<TAB>Min: .., Max: ..`` report; return it read back."""
-    report = brazil_transaction_min_max(_lines(spark, tables_dir))
+def brazil_transaction_min_max_job(spark: SparkSession, tables_dir: str, output: str | None = None,
+                                   text: str | None = None, country: str = "Brazil",
+                                   year: str = "2016") -> DataFrame:
+    """Write the range of one country and year as a ``label<TAB>Min: .., Max: ..`` report; return it read back."""
+    report = brazil_transaction_min_max(_lines(spark, tables_dir, text=text), country, year)
     path = output or fresh_path(spark, "brazil_transaction_min_max")
-    write_report(report, path, "label", format_range("min_price", "max_price"))
+    write_report(report, path, "label", format_range("min_price", "max_price"), n_files=1)
     back = read_report_lines(spark, path, ["label", "text"])
     pattern = r"^Min: (.*), Max: (.*)$"
 
@@ -213,14 +224,16 @@ def brazil_transaction_min_max_job(spark: SparkSession, tables_dir: str,
     return back.select("label", number(1).alias("min_price"), number(2).alias("max_price"))
 
 
-def comma_layout_average_job(spark: SparkSession, tables_dir: str,
-                             output: str | None = None) -> DataFrame:
+def comma_layout_average_job(spark: SparkSession, tables_dir: str, output: str | None = None,
+                             text: str | None = None, n_files: int | None = None,
+                             country: str = "Brazil") -> DataFrame:
     """The comma-layout average.  The result is materialised in the
     working folder first, so a malformed line fails the job before any
     report file is written."""
     work_dir(spark)
-    report = layout_average(_lines(spark, tables_dir, "trade_csv_lines")).checkpoint(eager=True)
-    return _average_job(spark, report, "comma_layout_average", output)
+    lines = _lines(spark, tables_dir, "trade_csv_lines", text)
+    report = layout_average(lines, country=country).checkpoint(eager=True)
+    return _average_job(spark, report, "comma_layout_average", output, n_files)
 
 
 def custom_summary(lines: DataFrame, where=None, key="category", measures=None) -> DataFrame:
@@ -229,10 +242,13 @@ def custom_summary(lines: DataFrame, where=None, key="category", measures=None)
 
     The default shows the recipe: Brazil's clean import lines per category
     with count, mean, minimum and maximum value.  The core reports above
-    are all instances of it with other filters, keys and measures.
+    are all instances of it with other filters, keys and measures.  With a
+    key or measures of its own and no filter, a report covers every line.
     """
     parsed = parse_lines(lines, SEMICOLON)
-    if where is None:
+    if where is None and (key != "category" or measures is not None):
+        where = F.lit(True)
+    elif where is None:
         where = ((F.col("n_fields") == 10) & F.col("price").isNotNull()
                  & equals_ignore_case("country", "Brazil") & equals_ignore_case("flow", "Import"))
     if measures is None:

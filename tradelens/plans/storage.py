@@ -97,12 +97,13 @@ def store_yearly_average(store: DataFrame, country: str = "Brazil",
 
 
 def store_backed_brazil_average_job(spark: SparkSession, tables_dir: str,
-                                    output: str | None = None) -> DataFrame:
-    """Build the year-partitioned store from trade_lines, then compute
-    Brazil's yearly average from it; equals the average over raw lines."""
-    path = output or fresh_path(spark, "trade_store")
-    write_trade_store(trade_store_rows(read_table(spark, tables_dir, "trade_lines")), path)
-    return store_yearly_average(read_trade_store(spark, path))
+                                    store: str | None = None, country: str = "Brazil") -> DataFrame:
+    """A country's yearly average from the year-partitioned store at ``store``;
+    equals the average over raw lines.  Without a store, one is built from
+    trade_lines first."""
+    if store is None:
+        return store_yearly_average(partitioned_trade_store_job(spark, tables_dir), country)
+    return store_yearly_average(read_trade_store(spark, store), country)
 
 
 # ---------------------------------------------------------------- daily per-year counts
@@ -111,7 +112,9 @@ def _latest(spark: SparkSession, root: str) -> tuple[int, str | None]:
     """(version, snapshot folder) last committed in the ledger, or (0, None)."""
     try:
         ledger = spark.read.parquet(f"{root}/ledger")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return 0, None
     row = ledger.orderBy(F.col("version").desc()).select("version", "snapshot").first()
     return (int(row["version"]), row["snapshot"]) if row else (0, None)
@@ -216,7 +219,7 @@ def merge_partials_with_new_lines(spark: SparkSession, partials: DataFrame, line
     """Write the partials of newly landed lines as partial records under
     ``root/partials``, merge them with the stored ``partials`` and write
     the merged averages to ``root/averages``; return the averages."""
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    now = dt.datetime.now(dt.timezone.utc)
     batch_id = batch_id if batch_id is not None else int(now.timestamp() * 1000)
     fresh = (line_partials(lines)
              .select(F.lit(batch_id).cast("bigint").alias("batch_id"), "country", "year",

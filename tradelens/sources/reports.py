@@ -1,7 +1,7 @@
 """Text reports: one ``key<TAB>value`` line per result row.
 
-A report is sorted by its key in byte order, split into a fixed number of
-files with each key in exactly one file, and never written into a folder
+A report is sorted by its key in byte order, split into files by ranges of
+keys with each key in exactly one file, and never written into a folder
 that already exists.
 """
 
@@ -24,23 +24,25 @@ def sort_by_key(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
     return df.orderBy(*keys)
 
 
-def report_partitions(df: DataFrame, key: str | Sequence[str], n_files: int = 1) -> DataFrame:
+def report_partitions(df: DataFrame, key: str | Sequence[str], n_files: int | None = None) -> DataFrame:
     """Spread rows over ``n_files`` partitions by key range, each key in
-    exactly one partition and the partitions in key order."""
+    exactly one partition and the partitions in key order.  Without
+    ``n_files`` their number follows from the size of the report."""
     keys = [key] if isinstance(key, str) else list(key)
     # One partition needs no range boundaries (and no sampling pass to find them).
-    return df.repartition(1) if n_files == 1 else df.repartitionByRange(n_files, *keys)
+    if n_files == 1:
+        return df.repartition(1)
+    return df.repartitionByRange(*([n_files] if n_files else []), *keys)
 
 
 def write_report(df: DataFrame, path: str, key: str | Sequence[str],
-                 value: Column | str, n_files: int = 1) -> None:
+                 value: Column | str, n_files: int | None = None) -> None:
     """Write ``df`` as ``key<TAB>value`` lines into the new folder ``path``.
 
     ``key`` names one or more columns (several are joined by a tab); rows
-    are range-partitioned on the key into ``n_files`` files and sorted
-    within each, so the files read in name order are globally ascending.
-    The report is small (one line per group), so this last exchange is
-    cheap.  Writing fails when ``path`` exists.
+    are range-partitioned on the key into ``n_files`` files (as many as the
+    report's size asks for when None) and sorted within each, so the files
+    read in name order are globally ascending.  Writing fails when ``path`` exists.
     """
     keys = [key] if isinstance(key, str) else list(key)
     value = F.col(value) if isinstance(value, str) else value
