@@ -113,6 +113,14 @@ def test_mix_meets_targets_and_repeats(docs):
     assert mixing.targets([10, 10, 0], (3, 1)) == [20, 10, 0]
 
 
+def test_small_sources_keep_their_share_of_the_mix(spark):
+    sizes = {"a": 1, "b": 15, "c": 65, "d": 6000}
+    rows = [(i, "w " * n, s) for i, (s, n) in enumerate(sizes.items())]
+    got = mixing.mixed_words(spark.createDataFrame(rows, "doc_id long, text string, source string"), weights=(1.0,)).collect()
+    assert {r.size: r.taken for r in got if r.size < 100} == {1: 2, 15: 30, 65: 130}
+    assert all(abs(r.taken - r.target) <= 64 for r in got)
+
+
 def test_licence_with_a_spelling_error(spark):
     df = spark.createDataFrame([(1, "Relesed under the MIT license. All  rights\nreserved"), (2, None)], "doc_id long, text string")
     got = {r.doc_id: r for r in licences.licence_labels(df).collect()}

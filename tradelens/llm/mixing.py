@@ -128,7 +128,8 @@ def mixture(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float
          - F.greatest("start", F.col("block") * block)).alias("n_words"))
 
     blocks = np.array([-(-s // block) for s in sizes], np.int64)
-    quotas = np.minimum(np.round(np.array(wanted) / block).astype(np.int64), np.floor(most * blocks).astype(np.int64))
+    # By the share of blocks, not by words: the last block of a source is shorter than the others.
+    quotas = np.minimum(np.round(np.array(wanted) / np.maximum(sizes, 1) * blocks), np.floor(most * blocks)).astype(np.int64)
     shards = max(shards, int(quotas.sum()) * block // SHARD_WORDS)
     drawn = draw_slots(quotas, shards, seed)
     before = np.cumsum(drawn, axis=0) - drawn
