@@ -121,6 +121,17 @@ def test_small_sources_keep_their_share_of_the_mix(spark):
     assert all(abs(r.taken - r.target) <= 64 for r in got)
 
 
+def test_mixed_texts_are_passages_of_their_documents(spark):
+    texts = {i: " " + "  ".join(f"{i}.{k}" for k in range(n)) + "\n" for i, n in enumerate((900, 700, 40, 3000))}
+    docs = spark.createDataFrame([(i, t, "ab"[i == 3]) for i, t in texts.items()], "doc_id long, text string, source string")
+    settings = {"weights": (1.0, 1.0), "share": 1.1}
+    got = mixing.mixed_documents(docs, **settings).collect()
+    assert all(r.text in texts[r.doc_id] for r in got)
+    taken = {r.doc_id: r.taken for r in mixing.mixed_words(docs, **settings).collect()}
+    assert {i: sum(len(r.text.split()) for r in got if r.doc_id == i) for i in texts} == taken
+    assert len(got) > 8 and sum(r.text == texts[r.doc_id] for r in got) >= 3
+
+
 def test_licence_with_a_spelling_error(spark):
     df = spark.createDataFrame([(1, "Relesed under the MIT license. All  rights\nreserved"), (2, None)], "doc_id long, text string")
     got = {r.doc_id: r for r in licences.licence_labels(df).collect()}

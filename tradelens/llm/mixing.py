@@ -158,21 +158,36 @@ def mixed_words(docs: DataFrame, **settings) -> DataFrame:
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     """The mix as documents, in the columns of ``docs``.
 
-    A document comes once for each pass of its source that takes any part of it,
-    its text cut to the parts that pass takes.  ``n_chars``, where there is such a
-    column, is that of the new text.
+    Each pass of a source gives a row for every unbroken stretch that it takes of a
+    document, so a text is always a passage of its document, or all of it.
+    ``n_chars``, where there is such a column, is that of the new text.  doc_id must
+    be unique and not null.
     """
     _, parts = mixture(docs, **settings)
-    passes = (parts.groupBy("doc_id", "from_word", "n_words").agg(F.count("*").cast("int").alias("uses"))
-              .select("doc_id", "from_word", "n_words", F.explode(F.sequence(F.lit(1), "uses")).alias("pass"))
-              .groupBy("doc_id", "pass").agg(F.sort_array(F.collect_list(F.struct("from_word", "n_words"))).alias("spans"))
-              .select(F.col("doc_id").alias("mixed_id"), "spans"))
-    # Each word with the white space after it, so that whole documents keep their text.
+    spans = (parts.groupBy("doc_id", "from_word", "n_words").agg(F.count("*").cast("int").alias("uses"))
+             .select("doc_id", F.explode(F.sequence(F.lit(1), "uses")).alias("pass"), "from_word",
+                     (F.col("from_word") + F.col("n_words")).alias("to_word"))
+             .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("pass", "from_word", "to_word"))).alias("spans"))
+             .select(F.col("doc_id").alias("mixed_id"), "spans"))
+
+    def follows(span: Column, before: Column) -> Column:
+        return F.coalesce((span["pass"] == before["pass"]) & (span["from_word"] == before["to_word"]), F.lit(False))
+
+    # Beyond either end of the array, F.get gives null.
+    first = F.filter("spans", lambda s, i: ~follows(s, F.get("spans", i - 1)))
+    last = F.filter("spans", lambda s, i: ~follows(F.get("spans", i + 1), s))
+    stretches = spans.select("mixed_id", F.zip_with(first, last, lambda a, b: F.struct(
+        a["from_word"].cast("int").alias("from_word"), b["to_word"].cast("int").alias("to_word"))).alias("stretches"))
+
+    # Each word with the white space after it, so that passages keep their text.
     words = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*" + WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
-    text = F.when(F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["n_words"]) == word_count(F.col("text")),
-                  F.col("text")).otherwise(F.array_join(F.flatten(F.transform(
-                      "spans", lambda s: F.slice(words, s["from_word"].cast("int") + 1, s["n_words"].cast("int")))), ""))
-    mixed = docs.join(passes, F.col("doc_id") == F.col("mixed_id")).withColumn("text", text)
+    taken = F.array_min(F.transform("stretches", lambda s: s["to_word"] - s["from_word"]))
+    # As the only element of an array, the words of a text are found once for all its stretches.
+    cut = F.flatten(F.transform(F.array(words), lambda w: F.transform("stretches", lambda s: F.array_join(
+        F.slice(w, s["from_word"] + 1, s["to_word"] - s["from_word"]), ""))))
+    texts = F.when(taken == word_count(F.col("text")), F.array_repeat("text", F.size("stretches"))).otherwise(cut)
+    mixed = docs.join(stretches, F.col("doc_id") == F.col("mixed_id"))
+    mixed = mixed.select(*(c for c in docs.columns if c != "text"), F.explode(texts).alias("text"))
     if "n_chars" in docs.columns:
         mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return mixed.select(docs.columns)
