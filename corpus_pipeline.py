@@ -3,6 +3,9 @@
 Texts of low quality go, then exact copies, then near copies; the rest is mixed
 by source weight and packed into sequences of 4096 tokens.  Each stage takes the
 documents that the one before it kept, written as Parquet and read again.
+
+The first stage gives every row a row_id, by which the others tell rows apart: a
+doc_id may be null, repeated, or shared by different texts.
 """
 
 from __future__ import annotations
@@ -11,35 +14,43 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradelens.llm import exact_dedup, mixing, near_dedup, packing, quality
 from tradelens.llm.tables import stored
 from tradelens.sources.tables import read_table
 
 
-def _without(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """``docs`` less the documents that ``decisions`` drops, usually the fewer."""
-    return docs.join(decisions.where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+def with_row_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with a row_id that no two rows share, fixed once the rows are written."""
+    return docs.withColumn("row_id", F.monotonically_increasing_id())
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    return quality.accepted(docs, quality.trusted_documents(read_table(spark, tables_dir, "labels")))
+    return with_row_ids(quality.accepted(docs, quality.trusted_documents(read_table(spark, tables_dir, "labels"))))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of equal texts."""
-    return _without(docs, exact_dedup.exact_duplicates(docs))
+    """One row of each group of equal texts, that of the largest doc_id."""
+    decisions = exact_dedup.exact_duplicates(docs.select(F.struct("doc_id", "row_id").alias("doc_id"), "text"))
+    return docs.join(decisions.where("NOT kept").select("doc_id.row_id"), "row_id", "left_anti").select(docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return _without(docs, near_dedup.near_duplicates(docs))
+    """One row of each group of near duplicates, that of the smallest doc_id."""
+    groups = near_dedup.near_duplicates(docs.select(F.col("row_id").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("row_id"), "component_id").join(docs.select("row_id", "doc_id"), "row_id")
+    # A null doc_id stays only where its whole group has none.
+    first = groups.groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")).alias("first"))
+    return docs.join(first.select("first.row_id"), "row_id", "left_semi").select(docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in the amounts that source weights ask for."""
-    return mixing.mixed_documents(docs)
+    by_row = docs.withColumnsRenamed({"doc_id": "name", "row_id": "doc_id"})
+    return mixing.mixed_documents(by_row).drop("doc_id").withColumnRenamed("name", "doc_id")
 
 
 def sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

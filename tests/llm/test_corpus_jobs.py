@@ -10,9 +10,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tests.conftest import assert_same_rows
 from tradelens.llm import (exact_dedup, licences, mixing, near_dedup, neighbours, packing, page_text, quality, repeats,
                            warc)
+from tradelens.llm.tables import stored
 
 SCHEMA = "doc_id long, text string, source string, recipe string, band string, seed string"
 
@@ -164,6 +166,21 @@ def test_quality_on_labels_kept_for_testing(spark, small):
     assert held > 0.9
 
 
+def test_pipeline_with_repeated_rows_and_ids(spark):
+    rng = random.Random(3)
+    a, b, c, d = (_words(rng, 200) for _ in range(4))
+    rows = [*[(1, a, "s")] * 30, (2, b, "s"), (2, c, "s"), (None, d, "s"), (None, d, "s"), (None, a, "s"), (7, b, "s")]
+    docs = stored(corpus_pipeline.with_row_ids(spark.createDataFrame(rows, "doc_id long, text string, source string")), "rows")
+    stages = dict(corpus_pipeline.STAGES)
+    for name in ("exact_dedup", "near_dedup"):
+        docs = stored(stages[name](spark, docs, ""), name)
+        assert_same_rows(docs.select("doc_id", "text").collect(), [(1, a), (2, c), (None, d), (7, b)])
+    texts = {1: a, 2: c, None: d, 7: b}
+    got = stages["mixing"](spark, docs, "").collect()
+    assert {r.doc_id for r in got} == set(texts) and all(r.text in texts[r.doc_id] for r in got)
+    assert abs(sum(len(r.text.split()) for r in got) - 1.5 * 800) <= 64
+
+
 def test_no_rows_give_no_rows(docs):
     none = docs.limit(0)
     for job in (exact_dedup.exact_duplicates, near_dedup.near_duplicates, repeats.without_repeats, mixing.mixed_words,
