@@ -20,6 +20,9 @@ from tradelens.llm import exact_dedup, mixing, near_dedup, packing, quality
 from tradelens.llm.tables import stored
 from tradelens.sources.tables import read_table
 
+#: Near copies share at least so many per cent of the shingles that either has.
+NEAR_PERCENT = 80
+
 
 def with_row_ids(docs: DataFrame) -> DataFrame:
     """``docs`` with a row_id that no two rows share, fixed once the rows are written."""
@@ -39,7 +42,7 @@ def without_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One row of each group of near duplicates, that of the smallest doc_id."""
-    groups = near_dedup.near_duplicates(docs.select(F.col("row_id").alias("doc_id"), "text"))
+    groups = near_dedup.near_duplicates(docs.select(F.col("row_id").alias("doc_id"), "text"), NEAR_PERCENT)
     groups = groups.select(F.col("doc_id").alias("row_id"), "component_id").join(docs.select("row_id", "doc_id"), "row_id")
     # A null doc_id stays only where its whole group has none.
     first = groups.groupBy("component_id").agg(
@@ -49,8 +52,8 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in the amounts that source weights ask for."""
-    by_row = docs.withColumnsRenamed({"doc_id": "name", "row_id": "doc_id"})
-    return mixing.mixed_documents(by_row).drop("doc_id").withColumnRenamed("name", "doc_id")
+    by_row = docs.withColumnsRenamed({"doc_id": "_doc_id", "row_id": "doc_id"})
+    return mixing.mixed_documents(by_row).drop("doc_id").withColumnRenamed("_doc_id", "doc_id")
 
 
 def sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

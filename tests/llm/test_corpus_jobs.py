@@ -181,6 +181,17 @@ def test_pipeline_with_repeated_rows_and_ids(spark):
     assert abs(sum(len(r.text.split()) for r in got) - 1.5 * 800) <= 64
 
 
+def test_pipeline_drops_copies_that_are_four_fifths_alike(spark):
+    words = [f"w{i}" for i in range(200)]
+    # 4 changed words leave 176 of 216 shingles in common (0.81), 5 leave 171 of 221 (0.77).
+    texts = [" ".join("new" + w if i % 40 == 20 and i < 40 * n else w for i, w in enumerate(words)) for n in (0, 4)]
+    other = [f"v{i}" for i in range(200)]
+    texts += [" ".join("new" + w if i % 40 == 20 and i < 40 * n else w for i, w in enumerate(other)) for n in (0, 5)]
+    docs = stored(corpus_pipeline.with_row_ids(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")), "rows")
+    got = dict(corpus_pipeline.STAGES)["near_dedup"](spark, docs, "").collect()
+    assert sorted(r.doc_id for r in got) == [0, 2, 3]
+
+
 def test_no_rows_give_no_rows(docs):
     none = docs.limit(0)
     for job in (exact_dedup.exact_duplicates, near_dedup.near_duplicates, repeats.without_repeats, mixing.mixed_words,

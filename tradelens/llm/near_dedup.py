@@ -24,7 +24,7 @@ from tradelens.llm.textbytes import LOWER, RangeHash, find_words, mix, text_byte
 from tradelens.sources.tables import read_table
 
 WORDS = 5
-#: Two sets at the threshold of 0.85 agree in none of the bands with a chance of 4e-8.
+#: Two sets agree in none of the bands with a chance of 4e-8 at a threshold of 0.85, and of 2e-5 at 0.8.
 BANDS, ROWS = 36, 6
 #: Shingles are scattered over so many places.
 PLACES = 1 << 20
