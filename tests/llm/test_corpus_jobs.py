@@ -147,6 +147,14 @@ def test_site_template_goes_and_articles_stay(spark):
     assert {r.page_id: r.text for r in got} == {**{i: f"Own & {i}\n\nmore" for i in range(8)}, 9: ""}
 
 
+@pytest.mark.parametrize("wrapper", ['div class="content no-sidebar"', 'div id="page-with-comments"', "form action=/"])
+def test_wrappers_of_an_article_stay(wrapper):
+    page = (f'<{wrapper}><div class="sidebar">Side</div><article><p>Main <span class="ad">Buy</span>text</p>'
+            f'<form>Send</form></article><div class="comments"><article class="comment">Nice</article></div></{wrapper.split()[0]}>')
+    assert page_text.main_text(page) == "Main text"
+    assert page_text.main_text(f"<{wrapper}>Alone</{wrapper.split()[0]}><p>Text") == "Text"
+
+
 def test_nearest_with_odd_vectors(spark):
     rng = np.random.default_rng(2)
     rows = [(i, rng.normal(size=8).tolist()) for i in range(300)] + [(900, None), (901, [0.0] * 8), (902, [float("nan")] * 8)]

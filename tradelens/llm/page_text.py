@@ -24,8 +24,9 @@ from tradelens.sources.tables import read_table
 MIN_PAGES, MIN_SHARE = 5, 0.1
 
 RAW = "script style noscript template iframe svg textarea title".split()
-DROPPED = set("head nav footer aside form button select dialog menu".split()) | set(RAW)
-#: Words in a class or id that name what is no main text.
+DROPPED = set("head nav footer aside button select dialog menu".split()) | set(RAW)
+#: Words in a class or id that name what is no main text.  Wrappers of whole pages carry them too
+#: ("no-sidebar"), so an element that holds an article stays.
 DROPPED_NAMES = set("""ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies
     disqus footer header masthead menu nav navbar navigation newsletter notice popup promo related share sharing
     sidebar social sponsored subscribe""".split())
@@ -47,9 +48,10 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", r
 
 
 class Element:
-    def __init__(self, name: str, parent: "Element | None", dropped: bool):
+    def __init__(self, name: str, parent: "Element | None", dropped: bool = False, unwanted: bool = False):
         self.name, self.parent, self.parts, self.key = name, parent, [], 0
         self.dropped = dropped or bool(parent and parent.dropped)
+        self.unwanted, self.holds_article = unwanted, False
         self.in_article = name in ("article", "main") or bool(parent and parent.in_article)
 
     def close(self) -> None:
@@ -59,23 +61,22 @@ class Element:
             self.parent.parts.append(f"\x01{self.key}")
 
 
-def _is_dropped(name: str, attributes: str, parent: Element) -> bool:
-    if name in DROPPED or name == "header" and not parent.in_article:
-        return True
+def _judged(name: str, attributes: str, parent: Element) -> tuple[bool, bool]:
+    """Whether an element is dropped whatever it holds, and whether it is unless it holds an article."""
     words = {w for m in NAMES.findall(attributes) for w in re.split(r"[^a-z]+", m.lower())}
-    return name not in ("html", "body", "article", "main") and bool(words & DROPPED_NAMES) or (
-        name == "article" and bool(words & {"comment", "comments"}))
+    if name in DROPPED or name == "article" and words & {"comment", "comments"}:
+        return True, True
+    return False, name == "form" or name == "header" and not parent.in_article or (
+        name not in ("html", "body", "article", "main") and bool(words & DROPPED_NAMES))
 
 
 def parse(page: str) -> tuple[list[tuple[str, Element]], list[Element]]:
     """The page's blocks of text, each with the element it stands in, and its elements."""
-    root = Element("#root", None, False)
-    stack, elements, blocks, words = [root], [], [], []
+    stack, elements, found, words = [Element("#root", None)], [], [], []
 
     def flush() -> None:
-        text = " ".join("".join(words).split())
-        if text:
-            blocks.append((text, next(e for e in reversed(stack) if e.name not in INLINE)))
+        if words:
+            found.append((words.copy(), next(e for e in reversed(stack) if e.name not in INLINE)))
         words.clear()
 
     def close_to(depth: int) -> None:
@@ -87,7 +88,7 @@ def parse(page: str) -> tuple[list[tuple[str, Element]], list[Element]]:
         if part and not part.isspace():
             stack[-1].parts.append(" ".join(part.split()))
         if not stack[-1].dropped:
-            words.append(part)
+            words.append((part, stack[-1]))
 
     at = 0
     for tag in TOKEN.finditer(page):
@@ -100,7 +101,7 @@ def parse(page: str) -> tuple[list[tuple[str, Element]], list[Element]]:
         if name not in INLINE:
             flush()
         elif name == "br":
-            words.append(" ")
+            words.append((" ", stack[-1]))
         if tag["end"]:
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth].name == name:
@@ -117,12 +118,21 @@ def parse(page: str) -> tuple[list[tuple[str, Element]], list[Element]]:
                     close_to(depth)
                 elif stack[depth].name in WALLS:
                     break
-            stack.append(Element(name, stack[-1], _is_dropped(name, tag["attributes"], stack[-1])))
+            stack.append(Element(name, stack[-1], *_judged(name, tag["attributes"], stack[-1])))
             elements.append(stack[-1])
+            if name in ("article", "main") and not stack[-1].dropped:
+                for e in _above(stack[-1].parent):
+                    if e.holds_article:
+                        break
+                    e.holds_article = True
     text(page[at:])
     flush()
     close_to(0)
-    return blocks, elements
+    # What an element holds is known only now; elements come after those around them.
+    for e in elements:
+        e.dropped = e.dropped or e.parent.dropped or e.unwanted and not e.holds_article
+    texts = ((" ".join("".join(part for part, e in parts if not e.dropped).split()), around) for parts, around in found)
+    return [(text, around) for text, around in texts if text], elements
 
 
 def template_parts(elements: list[Element]) -> set[int]:
