@@ -147,6 +147,14 @@ def test_site_template_goes_and_articles_stay(spark):
     assert {r.page_id: r.text for r in got} == {**{i: f"Own & {i}\n\nmore" for i in range(8)}, 9: ""}
 
 
+def test_copies_of_a_page_are_no_template(spark):
+    notice = "<div>Notice</div>"
+    pages = [*((i, "http://h/a", "<div>Copied page</div>") for i in range(8)),
+             *((i, f"http://h/{i}", f"{notice if i < 16 else ''}<p>Own {i}") for i in range(10, 90))]
+    got = page_text.page_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {**{i: "Copied page" for i in range(8)}, **{i: f"Own {i}" for i in range(10, 90)}}
+
+
 @pytest.mark.parametrize("wrapper", ['div class="content no-sidebar"', 'div id="page-with-comments"', "form action=/"])
 def test_wrappers_of_an_article_stay(wrapper):
     page = (f'<{wrapper}><div class="sidebar">Side</div><article><p>Main <span class="ad">Buy</span>text</p>'

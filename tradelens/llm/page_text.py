@@ -1,8 +1,8 @@
 """Main text of web pages, without what a site repeats on its pages.
 
 Every element gets a hash of its whole subtree.  Subtrees are counted per host over
-all pages; those that recur on many pages of a host are its template and are
-deleted, along with menus, forms and the like, before the text is taken.
+all pages; those that recur on several different pages of a host are its template and
+are deleted, along with menus, forms and the like, before the text is taken.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ from tradelens.llm.tables import stored
 from tradelens.llm.textbytes import text_slices
 from tradelens.sources.tables import read_table
 
-#: A subtree is template when it stands on at least so many pages of its host, and on this share of them.
-MIN_PAGES, MIN_SHARE = 5, 0.1
+#: A subtree is template when it stands on at least so many pages of its host that differ in their text.
+MIN_PAGES = 5
 
 RAW = "script style noscript template iframe svg textarea title".split()
 DROPPED = set("head nav footer aside button select dialog menu".split()) | set(RAW)
@@ -47,6 +47,11 @@ TOKEN = re.compile(
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 
+def _hash(parts: list[str]) -> int:
+    content = "\x00".join(parts).encode("utf-8", "surrogatepass")
+    return int.from_bytes(hashlib.blake2b(content, digest_size=8).digest(), "big", signed=True)
+
+
 class Element:
     def __init__(self, name: str, parent: "Element | None", dropped: bool = False, unwanted: bool = False):
         self.name, self.parent, self.parts, self.key = name, parent, [], 0
@@ -55,8 +60,7 @@ class Element:
         self.in_article = name in ("article", "main") or bool(parent and parent.in_article)
 
     def close(self) -> None:
-        content = "\x00".join([self.name, *self.parts]).encode("utf-8", "surrogatepass")
-        self.key = int.from_bytes(hashlib.blake2b(content, digest_size=8).digest(), "big", signed=True)
+        self.key = _hash([self.name, *self.parts])
         if self.parent:
             self.parent.parts.append(f"\x01{self.key}")
 
@@ -159,9 +163,14 @@ def main_text(page: str, template: set[int] = frozenset()) -> str:
 
 def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in text_slices(batches, "html"):
-        parts = [sorted(template_parts(parse(page or "")[1])) for page in rows["html"].to_pylist()]
-        yield pa.RecordBatch.from_arrays([rows["page_id"], rows["host"], pa.array(parts, pa.list_(pa.int64()))],
-                                         ["page_id", "host", "parts"])
+        contents, parts = [], []
+        for page in rows["html"].to_pylist():
+            blocks, elements = parse(page or "")
+            contents.append(_hash([text for text, _ in blocks]))
+            parts.append(sorted(template_parts(elements)))
+        yield pa.RecordBatch.from_arrays(
+            [rows["page_id"], rows["host"], pa.array(contents, pa.int64()), pa.array(parts, pa.list_(pa.int64()))],
+            ["page_id", "host", "content", "parts"])
 
 
 def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,7 +182,7 @@ def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["page_id", "url", "text", "n_chars"])
 
 
-def page_texts(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
+def page_texts(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     """The main text of ``pages`` (page_id, url, html).
 
     Returns page_id, url, text (blocks joined by an empty line, white space within a
@@ -183,11 +192,10 @@ def page_texts(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float =
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
     parts = stored(pages.select("page_id", host.alias("host"), "html")
-                   .mapInArrow(_parts, "page_id long, host string, parts array<long>"), "parts")
-    sizes = parts.groupBy("host").agg(F.count("*").alias("pages"))
-    template = (parts.select("host", F.explode("parts").alias("part")).groupBy("host", "part").agg(F.count("*").alias("n"))
-                .where(F.col("n") >= min_pages).join(sizes, "host").where(F.col("n") >= min_share * F.col("pages"))
-                .select("host", "part"))
+                   .mapInArrow(_parts, "page_id long, host string, content long, parts array<long>"), "parts")
+    # Copies of a page count once, or their own text would pass for template.
+    template = (parts.select("host", "content", F.explode("parts").alias("part")).distinct()
+                .groupBy("host", "part").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages).select("host", "part"))
     deleted = (parts.select("page_id", "host", F.explode("parts").alias("part")).join(stored(template, "template"), ["host", "part"])
                .groupBy("page_id").agg(F.collect_set("part").alias("template")))
     return (pages.select("page_id", "url", "html").join(deleted.hint("merge"), "page_id", "left")
