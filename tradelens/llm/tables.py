@@ -2,23 +2,32 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradelens.session import fresh_path
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet to the session's shared folder and read it back.
+def stored(df: DataFrame, name: str, *by: str) -> DataFrame:
+    """Write ``df`` as Parquet, in folders ``by`` the given columns, to the session's
+    shared folder and read it back.
 
     What follows starts from these files, so a lost executor costs no more than
     its own tasks, and a result that feeds several branches is computed once.
     """
     path = fresh_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.partitionBy(*by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def lower_ascii(text: Column) -> Column:
+    """``text`` with A-Z as a-z; every other character stays."""
+    return (F.when(F.octet_length(text) == F.char_length(text), F.lower(text))
+            .otherwise(F.translate(text, ascii_uppercase, ascii_lowercase)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
