@@ -16,7 +16,8 @@ import pytest
 
 from tradelens.session import build_session
 
-TABLE_NAMES = ("trade_lines", "trade_records", "trade_csv_lines", "avg_partials")
+TABLE_NAMES = ("trade_lines", "trade_records", "trade_csv_lines", "trade_csv_arrivals", "avg_partials", "documents",
+               "conversations")
 
 
 @pytest.fixture(scope="session")
