@@ -39,6 +39,13 @@ def parse_number_strict(token: Column | str, what: str = "value") -> Column:
     return F.when(parsed.isNull(), F.raise_error(message).cast("double")).otherwise(parsed)
 
 
+def finite(value: Column | str) -> Column:
+    """Whether a double is neither NaN nor infinite; NULL stays NULL."""
+    value = F.col(value) if isinstance(value, str) else value
+    # NaN is greater than any other number.
+    return F.abs(value) < float("inf")
+
+
 def safe_mean(total: Column | str, n: Column | str) -> Column:
     """``total / n``, or 0.0 when ``n`` is 0."""
     total = F.col(total) if isinstance(total, str) else total

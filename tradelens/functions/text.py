@@ -73,6 +73,12 @@ def strip_spaces(value: Column | str) -> Column:
     return F.btrim(value, F.lit(" "))
 
 
+def country_name(value: Column | str) -> Column:
+    """A country's name whatever its spelling: no surrounding spaces, in lower case,
+    dotted capital I as i."""
+    return F.lower(F.translate(strip_spaces(value), "İ", "i"))
+
+
 def utc_date(timestamp: Column | str) -> Column:
     """The UTC calendar date of a timestamp, whatever the session time zone
     (``to_date`` would use the session's zone)."""

@@ -29,6 +29,11 @@ class Layout:
     def names(self) -> list[str]:
         return list(self.positions)
 
+    @property
+    def width(self) -> int:
+        """Fields of a whole line."""
+        return max(self.positions.values())
+
 
 # Ten-field semicolon layout of the landed trade files.
 SEMICOLON = Layout(
@@ -49,6 +54,9 @@ COMMA = Layout(
 SEMICOLON_HEADER = ("country_or_area;year;comm_code;commodity;flow;trade_usd;"
                     "weight_kg;quantity_name;quantity;category")
 
+# The same of the short comma layout.
+COMMA_HEADER = "record_id,year,flow,country,trade_usd,category"
+
 
 def parse_lines(lines: DataFrame, layout: Layout = SEMICOLON,
                 columns: Sequence[str] | None = None,

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +36,17 @@ def report_partitions(df: DataFrame, key: str | Sequence[str], n_files: int | No
     return df.repartitionByRange(*([n_files] if n_files else []), *keys)
 
 
+def require_new_folder(spark: SparkSession, path: str) -> None:
+    """Raise FileExistsError when ``path`` exists."""
+    try:
+        spark.read.text(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return
+        raise
+    raise FileExistsError(f"the output folder exists already: {path}")
+
+
 def write_report(df: DataFrame, path: str, key: str | Sequence[str],
                  value: Column | str, n_files: int | None = None) -> None:
     """Write ``df`` as ``key<TAB>value`` lines into the new folder ``path``.

@@ -22,6 +22,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a Parquet table to the new folder ``path`` and return the table."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Landed text files as lines: ``value`` and the ``file`` holding it.
 
