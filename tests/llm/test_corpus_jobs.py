@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -73,6 +74,16 @@ def test_repeated_strings_against_every_place(docs):
     assert sorted(got) == want
 
 
+def test_rows_that_repeat_a_document_are_one(spark):
+    rng = random.Random(8)
+    a, b = _words(rng, 80), _words(rng, 90)
+    rows = [(1, a), (1, a), (2, b), (3, a + b), (3, a + b)]
+    got = repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.n_removed) for r in got if r.doc_id < 3} == {(1, 0), (2, 0)} and len(got) == 5
+    third = [r for r in got if r.doc_id == 3]
+    assert third[0] == third[1] and len(third[0].kept) < 2 and third[0].n_removed > 0
+
+
 def test_archive_round_trip_over_small_ranges(spark, scratch):
     pages = [(i, None if i == 3 else f"http://h/{i}", h) for i, h in enumerate(
         ["<p>a</p>", "<p>a</p>", "", None, "é" * 5000, "\x1f\x8b\x08 no member"])]
@@ -115,6 +126,17 @@ def test_mix_meets_targets_and_repeats(docs):
     assert mixing.targets([10, 10, 0], (3, 1)) == [20, 10, 0]
 
 
+def test_mix_of_repeated_rows_and_clashing_columns(spark):
+    text = " ".join(f"w{i}" for i in range(100))
+    rows = [(1, text, "a", 7, "x"), (1, text, "a", 7, "x"), (2, text, "a", 7, "x")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string, mixed_id long, stretches string")
+    got = mixing.mixed_words(df).collect()
+    assert len(got) == 3 and all(r.taken <= 2 * r.size for r in got)
+    assert abs(sum(r.taken for r in got) - got[0].target) <= 64
+    mixed = mixing.mixed_documents(df.where("doc_id = 2"))
+    assert mixed.columns == df.columns and {(r.mixed_id, r.stretches) for r in mixed.collect()} == {(7, "x")}
+
+
 def test_small_sources_keep_their_share_of_the_mix(spark):
     sizes = {"a": 1, "b": 15, "c": 65, "d": 6000}
     rows = [(i, "w " * n, s) for i, (s, n) in enumerate(sizes.items())]
@@ -141,6 +163,47 @@ def test_licence_with_a_spelling_error(spark):
     assert (got[2].n_words, got[2].n_base, got[2].first_word, got[2].labels, got[2].score) == (0, 0, None, "", 0.0)
 
 
+def test_a_notice_is_the_same_whatever_stands_in_the_next_document(spark):
+    text = "under mozilla public licens"
+    for after in ("e", "e and more", "x", "", "mozilla public license"):
+        df = spark.createDataFrame([(1, text), (2, after)], "doc_id long, text string").coalesce(1)
+        got = {r.doc_id: r for r in licences.licence_labels(df).collect()}
+        assert (got[1].labels, got[1].score) == ("mpl", 0.9)
+        assert got[2].labels == ("mpl" if after.startswith("moz") else "")
+
+
+def test_licences_against_each_text_alone(spark):
+    rng = random.Random(9)
+    texts = []
+    for notice, _, errors in licences.NOTICES * 6:
+        changed = list(notice)
+        for _ in range(rng.randint(0, errors + 1)):
+            changed[rng.randrange(len(changed))] = rng.choice(["x", "", "qq"])
+        texts.append(" ".join([_words(rng, rng.randint(0, 3)), "".join(changed), _words(rng, rng.randint(0, 2))]))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    together = {r.doc_id: r for r in licences.licence_labels(df.coalesce(1)).collect()}
+    alone = {r.doc_id: r for r in licences.licence_labels(df.repartition(len(texts), "doc_id")).collect()}
+    assert together == alone
+    for i, text in enumerate(texts):
+        words = re.findall(r"[0-9a-z\x80-\U0010ffff]+", text.lower())
+        for phrase, label in licences.PHRASES:
+            n = sum(words[k:k + len(phrase.split())] == phrase.split() for k in range(len(words)))
+            assert (label in together[i].base_labels.split(",")) == (n > 0)
+
+
+def test_text_after_elements_named_like_scripts():
+    assert page_text.main_text("<p>a</p><svg-icon></svg-icon><p>b</p>") == "a\n\nb"
+    assert page_text.main_text("<title-bar>x</title-bar><p>a <svg-icon></svg-icon>b<svg width='1'/> c</p>") == "x\n\na b c"
+    assert page_text.main_text("<svg viewBox='0 0 1 1'><text>no</text></svg><p>a</p><script>if (a < b) {}</script><p>b") == "a\n\nb"
+
+
+def test_articles_keep_titles_and_shared_lists(spark):
+    pages = [(i, f"http://h/{i}", f'<div><span>Menu</span></div><article><div class="entry-header"><h1>Dish {i}</h1></div>'
+              f"<ul><li>Salt<li>Pepper</ul><p>Own {i}</article>") for i in range(8)]
+    got = page_text.page_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"Dish {i}\n\nSalt\n\nPepper\n\nOwn {i}" for i in range(8)}
+
+
 def test_site_template_goes_and_articles_stay(spark):
     pages = [(i, f"http://h/{i}", f"<div><span>Same on all</span></div><div><p>Own &amp; {i}<p>more</div>") for i in range(8)]
     got = page_text.page_texts(spark.createDataFrame([*pages, (9, None, None)], "page_id long, url string, html string")).collect()

@@ -7,6 +7,7 @@ only around them is the whole notice matched with its errors.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
@@ -56,14 +57,20 @@ class Notice:
         # The best match within a window, not the first; words are kept whole at both ends.
         self.pattern = regex.compile(rb"(?b)(?<![^ \n])(?:%s){e<=%d}(?![^ \n])" % (text.encode(), errors))
 
-    def places(self, data: bytes, starts: dict[bytes, list[int]]) -> Iterator[tuple[int, int, int]]:
-        """(start, end, errors) of the notice in normalised text, from left to right."""
-        around = sorted({(max(0, at - offset - self.errors - 1), at - offset + self.length + self.errors + 1)
-                         for offset, part in self.parts for at in starts[part]})
+    def places(self, data: bytes, starts: dict[bytes, list[int]], edges: list[int]) -> Iterator[tuple[int, int, int]]:
+        """(start, end, errors) of the notice in normalised text, from left to right.
+        Each is found between two of ``edges``, as if nothing stood beyond them."""
+        around = set()
+        for offset, part in self.parts:
+            for at in starts[part]:
+                row = bisect_right(edges, at)
+                around.add((max(edges[row - 1], at - offset - self.errors - 1),
+                            min(edges[row], at - offset + self.length + self.errors + 1)))
+        around = sorted(around)
         done = 0
         for low, high in around:
             low = max(low, done)
-            if high > low and (found := self.pattern.search(data, low, min(high, len(data)))):
+            if high > low and (found := self.pattern.search(data, low, high)):
                 yield found.start(), found.end(), sum(found.fuzzy_counts)
                 done = found.end()
 
@@ -103,8 +110,9 @@ def _scan(phrases: Iterable[tuple[str, str]], notices: Iterable[tuple[str, str,
                 places += [(i, i + len(wanted), label, True, 0) for i in _find_all(text, wanted)
                            if text[i - 1] in b" \n" and text[i + len(wanted)] in b" \n"]
             found = {part: _find_all(text, part) for part in parts}
+            edges = [0, *(int(i) for i in at[first[1:-1][first[1:-1] < len(at)]] - 1), len(text)]
             for notice in fuzzy:
-                places += [(a, b, notice.label, False, errors) for a, b, errors in notice.places(text, found)]
+                places += [(a, b, notice.label, False, errors) for a, b, errors in notice.places(text, found, edges)]
             spans: dict[int, list] = defaultdict(list)
             for start, end, label, exact, errors in places:
                 a, b = (np.searchsorted(at, [start, end - 1], "right") - 1).tolist()

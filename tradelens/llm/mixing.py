@@ -97,16 +97,17 @@ def mixture(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float
             block: int = BLOCK, shards: int = SHARDS, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
     """The mix of ``docs`` (doc_id, text, source) as two tables.
 
-    The first has a row per document: doc_id, size (words), source_key (its
+    The first has a row per document: doc_id, row (unique), size (words), source_key (its
     source; null is a source of its own, the last), source_size, target.  The
-    second has a row per use of a part of a document: doc_id, source_key, shard,
+    second has a row per use of a part of a document: doc_id, row, source_key, shard,
     slot, from_word and n_words.  A document's parts hold at most ``most`` times
     its words.  A null text has no words and no parts.  Rows that repeat a doc_id
     are parts of the mix of their own.  The same rows give the same mix.
     """
     sized = stored(docs.select(
         "doc_id", word_count(F.col("text")).alias("size"),
-        F.when(F.col("source").isNull(), "1").otherwise(F.concat(F.lit("0"), "source")).alias("source_key")), "sizes")
+        F.when(F.col("source").isNull(), "1").otherwise(F.concat(F.lit("0"), "source")).alias("source_key"),
+        F.monotonically_increasing_id().alias("row")), "sizes")
     # One row per source comes to the driver, as its target depends on all others.
     sources = sorted((r[0], r[1]) for r in sized.groupBy("source_key").agg(F.sum("size")).collect())
     names, sizes = [s[0] for s in sources], [s[1] for s in sources]
@@ -119,10 +120,10 @@ def mixture(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float
 
     placed = with_offsets(sized, "source_key", ["doc_id", "size"], F.col("size"), "start").where("size > 0")
     parts = placed.select(
-        "doc_id", "source_key", "start", "size",
+        "doc_id", "row", "source_key", "start", "size",
         F.explode(F.sequence(F.floor(F.col("start") / block), F.floor((F.col("start") + F.col("size") - 1) / block))).alias("block"))
     parts = parts.select(
-        "doc_id", "source_key", "block",
+        "doc_id", "row", "source_key", "block",
         F.greatest(F.lit(0), F.col("block") * block - F.col("start")).alias("from_word"),
         (F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block)
          - F.greatest("start", F.col("block") * block)).alias("n_words"))
@@ -143,15 +144,15 @@ def mixture(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float
              .mapInPandas(_slots, "source_key string, shard int, slot long, block long"))
     # Slots grow with the corpus, though they are planned from a small table: they are never broadcast.
     return documents, slots.hint("merge").join(parts, ["source_key", "block"]).select(
-        "doc_id", "source_key", "shard", "slot", "from_word", "n_words")
+        "doc_id", "row", "source_key", "shard", "slot", "from_word", "n_words")
 
 
 def mixed_words(docs: DataFrame, **settings) -> DataFrame:
     """What the mix takes of each document: doc_id, size, source_size, target and
     taken (words, repeats counted); see :func:`mixture`."""
     documents, parts = mixture(docs, **settings)
-    taken = parts.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
-    return documents.join(taken, "doc_id", "left").select(
+    taken = parts.groupBy("row").agg(F.sum("n_words").alias("taken"))
+    return documents.join(taken, "row", "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
 
 
@@ -180,14 +181,17 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
         a["from_word"].cast("int").alias("from_word"), b["to_word"].cast("int").alias("to_word"))).alias("stretches"))
 
     # Each word with the white space after it, so that passages keep their text.
-    words = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*" + WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
+    text = F.col("doc.text")
+    words = F.regexp_extract_all(text, F.lit(r"[\x20\x09-\x0D]*" + WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
     taken = F.array_min(F.transform("stretches", lambda s: s["to_word"] - s["from_word"]))
     # As the only element of an array, the words of a text are found once for all its stretches.
     cut = F.flatten(F.transform(F.array(words), lambda w: F.transform("stretches", lambda s: F.array_join(
         F.slice(w, s["from_word"] + 1, s["to_word"] - s["from_word"]), ""))))
-    texts = F.when(taken == word_count(F.col("text")), F.array_repeat("text", F.size("stretches"))).otherwise(cut)
-    mixed = docs.join(stretches, F.col("doc_id") == F.col("mixed_id"))
-    mixed = mixed.select(*(c for c in docs.columns if c != "text"), F.explode(texts).alias("text"))
+    texts = F.when(taken == word_count(text), F.array_repeat(text, F.size("stretches"))).otherwise(cut)
+    # The documents' own columns are kept apart, whatever their names.
+    mixed = docs.select(F.struct("*").alias("doc")).join(stretches, F.col("doc.doc_id") == F.col("mixed_id"))
+    mixed = mixed.select("doc", F.explode(texts).alias("passage")).select(
+        *(F.col("doc")[c].alias(c) for c in docs.columns if c != "text"), F.col("passage").alias("text"))
     if "n_chars" in docs.columns:
         mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return mixed.select(docs.columns)

@@ -41,12 +41,17 @@ WALLS = set("html body article main section div table ul ol dl blockquote".split
 CONTAINERS = set("div section ul ol dl table header figure".split())
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>%s)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)|<[!?][^>]*>"
+    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/>])[^>]*/>|<(?P<raw>%s)(?=[\s/>])[^>]*>.*?(?:</(?P=raw)\s*>|\Z)|<[!?][^>]*>"
     r"|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<attributes>[^>\"']*(?:\"[^\"]*\"[^>\"']*|'[^']*'[^>\"']*)*)>"
     % "|".join(RAW), re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 
+def _inline(name: str) -> bool:
+    """Whether an element stands within a line of text, as elements of a site's own (with a hyphen) do."""
+    return name in INLINE or "-" in name
+
+
 def _hash(parts: list[str]) -> int:
     content = "\x00".join(parts).encode("utf-8", "surrogatepass")
     return int.from_bytes(hashlib.blake2b(content, digest_size=8).digest(), "big", signed=True)
@@ -70,6 +75,8 @@ def _judged(name: str, attributes: str, parent: Element) -> tuple[bool, bool]:
     words = {w for m in NAMES.findall(attributes) for w in re.split(r"[^a-z]+", m.lower())}
     if name in DROPPED or name == "article" and words & {"comment", "comments"}:
         return True, True
+    if parent.in_article:
+        words.discard("header")  # it holds the title
     return False, name == "form" or name == "header" and not parent.in_article or (
         name not in ("html", "body", "article", "main") and bool(words & DROPPED_NAMES))
 
@@ -80,7 +87,7 @@ def parse(page: str) -> tuple[list[tuple[str, Element]], list[Element]]:
 
     def flush() -> None:
         if words:
-            found.append((words.copy(), next(e for e in reversed(stack) if e.name not in INLINE)))
+            found.append((words.copy(), next(e for e in reversed(stack) if not _inline(e.name))))
         words.clear()
 
     def close_to(depth: int) -> None:
@@ -102,7 +109,7 @@ def parse(page: str) -> tuple[list[tuple[str, Element]], list[Element]]:
         name = (tag["name"] or "").lower()
         if not name:
             continue
-        if name not in INLINE:
+        if not _inline(name):
             flush()
         elif name == "br":
             words.append((" ", stack[-1]))
@@ -116,7 +123,7 @@ def parse(page: str) -> tuple[list[tuple[str, Element]], list[Element]]:
         elif name in VOID:
             stack[-1].parts.append(f"\x02{name}")
         else:
-            ends = ENDS.get(name, set()) | (set() if name in INLINE else {"p"})
+            ends = ENDS.get(name, set()) | (set() if _inline(name) else {"p"})
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth].name in ends:
                     close_to(depth)
@@ -140,10 +147,10 @@ def parse(page: str) -> tuple[list[tuple[str, Element]], list[Element]]:
 
 
 def template_parts(elements: list[Element]) -> set[int]:
-    """Hashes of the subtrees that may be template: those that hold blocks, and no
-    article or part of one that is a paragraph or heading."""
-    around = {id(e) for a in elements if a.in_article and a.name in ("article", "main") for e in _above(a)}
-    return {e.key for e in elements if e.name in CONTAINERS and not e.dropped and id(e) not in around and e.parts}
+    """Hashes of the subtrees that may be template: those that hold blocks and neither
+    hold an article nor stand in one.  Articles may well have a list or table in common."""
+    return {e.key for e in elements
+            if e.name in CONTAINERS and e.parts and not (e.dropped or e.holds_article or e.in_article)}
 
 
 def _above(element: Element | None) -> Iterator[Element]:

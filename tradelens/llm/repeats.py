@@ -53,11 +53,13 @@ def _recurring(grams: np.ndarray, seeds: np.ndarray) -> np.ndarray:
 def _later_ones(keys: list[np.ndarray], doc_id: np.ndarray, start: np.ndarray) -> np.ndarray:
     """True where an equal key stands at a smaller (doc_id, start)."""
     order = np.lexsort((start, doc_id, *keys))
-    same = np.ones(max(0, len(order) - 1), bool)
+    new = np.zeros(len(order), bool)
+    new[:1] = True
     for key in keys:
-        same &= key[order[1:]] == key[order[:-1]]
+        new[1:] |= key[order[1:]] != key[order[:-1]]
+    first = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
     later = np.zeros(len(order), bool)
-    later[order[1:][same]] = True
+    later[order] = (doc_id[order] != doc_id[first]) | (start[order] != start[first])
     return later
 
 
@@ -152,8 +154,11 @@ def refined_buckets(data: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray,
 
 def _repeats(pieces: pa.Table) -> pa.Table:
     """Spans of the pieces that stand in an earlier one, or earlier in their own."""
-    # No string begins in two pieces, so places follow the order of the corpus.
+    # No string begins in two pieces, so places follow the order of the corpus.  Rows
+    # that repeat a document have the same pieces.
     pieces = pieces.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+    doc_id, start = pieces["doc_id"].to_numpy(), pieces["start"].to_numpy()
+    pieces = pieces.filter(pa.array(np.append(True, (doc_id[1:] != doc_id[:-1]) | (start[1:] != start[:-1]))))
     data, offsets = text_bytes(pieces["piece"].combine_chunks())
     places, bucket = refined_buckets(data)
     row = np.searchsorted(offsets, places, "right") - 1
@@ -175,11 +180,12 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     a document may overlap.  See :func:`without_repeats`."""
     runs = docs.select("doc_id", "text").mapInArrow(_find_runs, RUNS)
     seed = Window.partitionBy("seed")
-    ordered = seed.orderBy("content", "doc_id", "start")
+    # Places that tie for the first are one and the same, in rows that repeat a document.
+    ordered = Window.partitionBy("seed", "content").orderBy("doc_id", "start")
     runs = stored(
-        runs.withColumn("repeated", F.col("settled") | F.coalesce(F.lag("content").over(ordered) == F.col("content"), F.lit(False)))
-        .withColumn("mixed", F.min("content").over(seed) != F.max("content").over(seed))
+        runs.withColumn("mixed", F.min("content").over(seed) != F.max("content").over(seed))
         .withColumn("crowded", F.count("*").over(seed) > SHARED_RUNS)
+        .withColumn("repeated", F.col("settled") | (F.rank().over(ordered) > 1))
         .where("repeated OR mixed OR periodic"), "runs")
     wanted = runs.where("NOT repeated")
     total = wanted.agg(F.sum(F.col("places") + LENGTH)).first()[0] or 0
@@ -187,7 +193,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     wanted = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("seed", "start", "places", "crowded")).alias("runs"))
     pieces = stored(docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id").mapInArrow(_cut_runs, CUT), "pieces")
     alone = pieces.where("piece IS NULL").withColumn(
-        "settled", F.col("settled") | (F.row_number().over(seed.orderBy("doc_id", "start")) > 1))
+        "settled", F.col("settled") | (F.rank().over(seed.orderBy("doc_id", "start")) > 1))
     sorted_out = (pieces.where("piece IS NOT NULL").groupBy(F.pmod(F.xxhash64("seed"), F.lit(tasks)).alias("task"))
                   .applyInArrow(_repeats, "doc_id long, start long, end long"))
     return (runs.where("repeated").select("doc_id", "start", (F.col("start") + F.col("places") + LENGTH - 1).alias("end"))
@@ -211,8 +217,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     Returns doc_id, n_bytes, n_removed, n_spans (maximal removed runs) and kept, the
     remaining UTF-8 bytes joined (removal can cut a character).  Strings are judged on
     the whole input, not on what is left; they never reach across documents.  Null
-    and empty texts have no bytes.  doc_id must be unique and not null.  Other
-    columns are ignored; no rows give no rows.
+    and empty texts have no bytes.  doc_id must not be null.  Rows that share a
+    doc_id must have one text: they count as one document, and each is returned.
+    Other columns are ignored; no rows give no rows.
     """
     spans = repeated_spans(docs).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
