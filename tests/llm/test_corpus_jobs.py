@@ -112,7 +112,7 @@ def test_token_ids_equal_the_tokenizers_own():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     # Made up: words with closing signs, special tokens, control characters and accents.
     texts = [*(t or "" for t in _texts()), "a<|endoftext|>b c|> <|endoftext|>", "don't! it's, 'tis dogs' x''s 12.5% é... É!! …a?",
-             "\x1c a\x1fb c", "ΑΣ ΑΣ. İ! ß?", "<|startoftext|>, <|endoftext", "!!! ,a, a,", "a\u0301, \u0301! a\x00.b"]
+             "\x1c a\x1fb c", "ΑΣ ΑΣ. İ! ß? İSTANBUL Éa ÉTÉ. Straße! Ǆ ŉ ẞ ﬁ Å한국 ᄀ", "<|startoftext|>, <|endoftext", "!!! ,a, a,", "a\u0301, \u0301! a\x00.b"]
     want = [found.ids for found in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
     assert [ids.tolist() for ids in packing.token_ids(texts, path)] == want
 

@@ -26,62 +26,90 @@ from tradelens.sources.tables import read_table
 
 CAPACITY, END_ID = 4096, 1
 #: Words whose ids a task's process remembers.
-REMEMBERED = 1 << 19
+REMEMBERED = 3 << 19
 
 #: Separators that str.split() takes for white space and the tokenizer does not.
 CONTROLS = re.compile("[\x1c-\x1f]")
 WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
 
-#: ASCII signs; a tokenizer that keeps letters and signs apart gives them ids of their own after a letter.
-SIGNS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+#: A word of letters alone and the ASCII signs that end it, or else all up to the next white
+#: space; a tokenizer that keeps letters and signs apart gives the signs after a letter ids of their own.
+SIGNS = r"[!-/:-;=?@\[-`{}~]"
+WORDS = re.compile(rf"[^\W\d_]+(?={SIGNS}*(?:\s|\Z))|(?<=[^\W\d_]){SIGNS}+(?=\s|\Z)|\S+")
 
-_tokenizers: dict[str, tuple] = {}
+#: Latin letters, signs and the like, which normalising leaves one letter or sign each (not so the dotted capital I).
+PLAIN = re.compile("[\x00-\u012f\u0131-\u024f\u2000-\u20cf]*")
 
+_encoders: dict[str, "Encoder"] = {}
 
-def _tokenizer(path: str) -> tuple:
-    """The tokenizer at ``path``, its special tokens and the words it has seen, once per process."""
-    if path not in _tokenizers:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-        tokenizer = Tokenizer.from_file(path)
-        _tokenizers[path] = tokenizer, [t.content for t in tokenizer.get_added_tokens_decoder().values()], {}
-    return _tokenizers[path]
 
+class Encoder:
+    """A tokenizer that remembers the ids of words.
+
+    The tokenizer must drop white space and never join characters across it, or a
+    letter with a sign after it, and must have a special token.  So a word is encoded
+    once, without the signs that end it, and its ids are used wherever it stands.
+    """
 
-def _encode(words: list[str], tokenizer, special: str) -> list[bytes]:
-    """The ids of each word, from one text in which ``special`` stands between words."""
-    ids = np.array(tokenizer.encode_batch_fast([special.join(words)], add_special_tokens=False)[0].ids, np.uint32)
-    ends = np.flatnonzero(ids == tokenizer.token_to_id(special))
-    if len(ends) != len(words) - 1:  # a word holds that token itself
-        return [np.array(found.ids, np.uint32).tobytes()
-                for found in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-    data, ends = ids.tobytes(), (4 * ends).tolist()
-    return [data[a:b] for a, b in zip([0, *(e + 4 for e in ends)], [*ends, len(data)])]
+    def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        from tokenizers import Tokenizer
+        self.tokenizer = Tokenizer.from_file(path)
+        self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.lowers = bool(self.tokenizer.normalizer) and self.tokenizer.normalizer.normalize_str("AÉ") == "aé"
+        # Whether an id ends a word, for tokenizers that mark these.
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self.tokenizer.get_vocab()
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool) if suffix else None
+        for token, i in vocabulary.items() if suffix else ():
+            self.last[i] = token.endswith(suffix)
+        self.known: dict[str, bytes] = {}
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(found.ids, np.uint32)
+                for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode(self, words: list[str], between: str) -> list[bytes]:
+        """The ids of each word, from one text in which ``between``, a space or a special
+        token, stands between words."""
+        ids = self._ids([between.join(words)])[0]
+        if between == " ":
+            ends, gap = np.flatnonzero(self.last[ids]) + 1, 0
+        else:
+            ends, gap = np.append(np.flatnonzero(ids == self.tokenizer.token_to_id(between)), len(ids)), 1
+        if len(ends) != len(words):  # a word holds that token, or is several words to the tokenizer
+            return [found.tobytes() for found in self._ids(words)]
+        data, starts = ids.tobytes(), [0, *(4 * (ends[:-1] + gap)).tolist()]
+        return [data[a:b] for a, b in zip(starts, (4 * ends).tolist())]
+
+    def words(self, text: str) -> list[str]:
+        """``text`` in parts that are encoded each on its own."""
+        if CONTROLS.search(text):
+            return [w for w in WHITE_SPACE.split(text) if w]
+        if not PLAIN.fullmatch(text):
+            return text.split()
+        return WORDS.findall(text.lower() if self.lowers else text)
+
+    def learn(self, words: set[str]) -> None:
+        """Remember the ids of ``words``."""
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        new = words - self.known.keys()
+        letters = [w for w in new if w.isalpha()] if self.last is not None else []
+        for between, some in ((" ", letters), (self.specials[0], list(new.difference(letters)))):
+            for at in range(0, len(some), 4096):
+                self.known.update(zip(some[at:at + 4096], self._encode(some[at:at + 4096], between)))
 
 
 def token_ids(texts: list[str], path: str) -> list[np.ndarray]:
-    """The ids of each text as unsigned 32-bit integers.
-
-    The tokenizer drops white space, never joins characters across it or a letter
-    with a sign after it, and has a special token.  So each distinct word is encoded
-    once, without the signs that end it, and its ids are used wherever it stands.
-    """
-    tokenizer, specials, known = _tokenizer(path)
-    if len(known) > REMEMBERED:
-        known.clear()
-    words = [[w for w in WHITE_SPACE.split(text) if w] if CONTROLS.search(text) else text.split() for text in texts]
-    new, cut = {w for w in set().union(*words) if w not in known}, {}
-    for word in new:
-        start = word.rstrip(SIGNS)
-        if len(start) < len(word) and "a" <= start[-1:] <= "z" and not any(s in word for s in specials):
-            cut[word] = start, word[len(start):]
-    parts = [w for w in (new - cut.keys()).union(*cut.values()) if w not in known]
-    for at in range(0, len(parts), 4096):
-        some = parts[at:at + 4096]
-        known.update(zip(some, _encode(some, tokenizer, specials[0])))
-    for word, (start, signs) in cut.items():
-        known[word] = known[start] + known[signs]
-    return [np.frombuffer(b"".join(map(known.__getitem__, text)), np.uint32) for text in words]
+    """The ids of each text as unsigned 32-bit integers, by the tokenizer at ``path``
+    (see :class:`Encoder`), which is loaded once per process."""
+    if path not in _encoders:
+        _encoders[path] = Encoder(path)
+    encoder = _encoders[path]
+    words = [encoder.words(text) for text in texts]
+    encoder.learn(set().union(*words))
+    return [np.frombuffer(b"".join(map(encoder.known.__getitem__, text)), np.uint32) for text in words]
 
 
 def _pieces(tokenizer: str, capacity: int):
