@@ -260,6 +260,28 @@ def test_pipeline_with_repeated_rows_and_ids(spark):
     assert abs(sum(len(r.text.split()) for r in got) - 1.5 * 800) <= 64
 
 
+def test_packed_sequences_can_be_put_together(spark):
+    from tokenizers import Tokenizer
+    rng = random.Random(5)
+    rows = [(i // 2 if i else None, _words(rng, n), "s", i) for i, n in enumerate((900, 1, 3000, 40, 500, 700, 9000))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, row_id long")
+    passages = stored(dict(corpus_pipeline.STAGES)["mixing"](spark, stored(corpus_pipeline.with_row_ids(docs), "rows"), ""), "m")
+    assert set(docs.columns) < set(passages.columns)
+    got = dict(corpus_pipeline.STAGES)["packing"](spark, passages, "").collect()
+    sequences = {}
+    for r in sorted(got, key=lambda r: (r.sequence_id, r.offset)):
+        ids = sequences.setdefault(r.sequence_id, [])
+        assert r.offset == len(ids) and r.length == len(r.ids)
+        ids += r.ids
+    assert all(len(ids) <= packing.CAPACITY for ids in sequences.values())
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    for p in passages.collect():
+        pieces = sorted((r for r in got if r.pipeline_row_id == p.pipeline_row_id), key=lambda r: r.piece)
+        ids = [i for r in pieces for i in sequences[r.sequence_id][r.offset:r.offset + r.length]]
+        assert ids == [*tokenizer.encode(p.text, add_special_tokens=False).ids, packing.END_ID]
+        assert {r.doc_id for r in pieces} == {p.doc_id}
+
+
 def test_pipeline_drops_copies_that_are_four_fifths_alike(spark):
     words = [f"w{i}" for i in range(200)]
     # 4 changed words leave 176 of 216 shingles in common (0.81), 5 leave 171 of 221 (0.77).

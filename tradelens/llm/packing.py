@@ -40,6 +40,9 @@ WORDS = re.compile(rf"[^\W\d_]+(?={SIGNS}*(?:\s|\Z))|(?<=[^\W\d_]){SIGNS}+(?=\s|
 #: Latin letters, signs and the like, which normalising leaves one letter or sign each (not so the dotted capital I).
 PLAIN = re.compile("[\x00-\u012f\u0131-\u024f\u2000-\u20cf]*")
 
+#: What is known of a piece before it is placed.
+PLACE = {"piece": "int", "start": "long", "length": "long", "ids_crc32": "long"}
+
 _encoders: dict[str, "Encoder"] = {}
 
 
@@ -112,20 +115,24 @@ def token_ids(texts: list[str], path: str) -> list[np.ndarray]:
     return [np.frombuffer(b"".join(map(encoder.known.__getitem__, text)), np.uint32) for text in words]
 
 
-def _pieces(tokenizer: str, capacity: int):
+def _pieces(tokenizer: str, capacity: int, keys: list[str], with_ids: bool):
+    """Pieces of texts: the ``keys`` of a text, and the piece's place, length, checksum and perhaps its ids."""
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
             out: list[tuple] = []
             texts = [t or "" for t in rows["text"].to_pylist()]
-            for doc_id, ids in zip(rows["doc_id"].to_pylist(), token_ids(texts, tokenizer)):
+            for row, ids in enumerate(token_ids(texts, tokenizer)):
                 ids = np.append(ids, np.uint32(END_ID)).astype("<u4")
                 for piece, start in enumerate(range(0, len(ids), capacity)):
                     part = ids[start:start + capacity]
-                    out.append((doc_id, piece, start, len(part), zlib.crc32(part.tobytes())))
-            columns = list(zip(*out))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()])],
-                ["doc_id", "piece", "start", "length", "ids_crc32"])
+                    out.append((row, piece, start, len(part), zlib.crc32(part.tobytes()), part))
+            row, piece, start, length, crc, parts = zip(*out)
+            columns = [*(rows[k].take(pa.array(row)) for k in keys), pa.array(piece, pa.int32()),
+                       *(pa.array(c, pa.int64()) for c in (start, length, crc))]
+            if with_ids:
+                columns.append(pa.ListArray.from_arrays(pa.array(np.cumsum((0, *length)), pa.int32()),
+                                                        pa.array(np.concatenate(parts).view("<i4"))))
+            yield pa.RecordBatch.from_arrays(columns, [*keys, *PLACE, *(["ids"] if with_ids else [])])
     return pieces
 
 
@@ -203,7 +210,8 @@ def _places(plan: list[tuple[int, Counter]], capacity: int) -> np.ndarray:
     return np.array(sorted(rows), np.int64).reshape(-1, 5)
 
 
-def packed(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
+def packed(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, passage: str | None = None,
+           with_ids: bool = False) -> DataFrame:
     """Pack the texts of ``docs`` (doc_id, text), one row per piece.
 
     Columns: doc_id, piece (from 0), start (ids of the document before it),
@@ -211,11 +219,16 @@ def packed(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFra
     (its place there).  ``tokenizer`` is the path of a tokenizers file that every
     task can read.  Each text ends with id 1, so a null or empty one is a piece of
     length 1.  Only texts longer than ``capacity`` are cut.  Rows that repeat a
-    doc_id are packed each on its own.  Other columns are ignored; no rows give
-    no rows.
+    doc_id are packed each on its own; ``passage`` may name a column of whole numbers
+    that tells them apart and is returned too.  With ``with_ids`` the column ids holds
+    each piece's ids, from which the sequences can be put together.  Other columns are
+    ignored; no rows give no rows.
     """
-    pieces = stored(docs.select("doc_id", "text").mapInArrow(
-        _pieces(tokenizer, capacity), "doc_id long, piece int, start long, length long, ids_crc32 long"), "pieces")
+    keys = ["doc_id", *([passage] if passage else [])]
+    schema = ", ".join([*(f"`{k}` long" for k in keys), *(f"{c} {t}" for c, t in PLACE.items()),
+                        *(["ids array<int>"] if with_ids else [])])
+    own = docs.select(*(F.col(f"`{k}`").cast("long").alias(k) for k in keys), "text")
+    pieces = stored(own.mapInArrow(_pieces(tokenizer, capacity, keys, with_ids), schema), "pieces")
     # At most ``capacity`` rows.
     counts = dict(tuple(r) for r in pieces.groupBy("length").count().collect())
     places = _places(plan_sequences(counts, capacity), capacity)
@@ -229,9 +242,9 @@ def packed(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFra
                 [*rows.columns[:-1], pa.array(found[:, 3] + sequence), pa.array(found[:, 4] + turn * length)],
                 [*rows.schema.names[:-1], "sequence_id", "offset"])
 
-    ranked = with_offsets(pieces, "length", ["doc_id", "piece", "ids_crc32"], F.lit(1), "rank")
+    ranked = with_offsets(pieces, "length", [*keys, "piece", "ids_crc32"], F.lit(1), "rank")
     return ranked.select(*pieces.columns, "rank").mapInArrow(
-        place, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
+        place, f"{schema}, sequence_id long, offset long")
 
 
 def packed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
