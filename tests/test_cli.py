@@ -13,7 +13,7 @@ def test_every_report_is_available():
     jobs = cli.available_jobs()
     assert {"brazil_transaction_count", "median_value_by_country_year",
             "partitioned_trade_store", "custom_summary"} <= set(jobs)
-    assert "table" not in jobs and len(jobs) == 63
+    assert "table" not in jobs and len(jobs) == 71
 
 
 def test_cli_writes_a_text_report(spark, small, tmp_path):
@@ -51,3 +51,11 @@ def test_cli_custom_summary_from_sql_expressions(spark, small, tmp_path):
                      "--measure", "count(*) AS n", "--measure", "max(price) AS top"]) == 0
     got = spark.read.parquet(out)
     assert got.columns == ["flow", "n", "top"] and got.count() > 0
+
+
+def test_cli_reads_another_layout(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("10|Chile|2014\n30|Chile|2014\n7|Peru|2014\n")  # made-up lines
+    out = str(tmp_path / "report")
+    assert cli.main(["brazil_transaction_average", "--text", str(tmp_path / "a.txt"), "--country", "Chile", "--sep", "|",
+                     "--field", "price=1", "--field", "country=2", "--field", "year=3", "--output", out]) == 0
+    assert [r.value for r in spark.read.text(out).collect()] == ["2014\t20.0"]

@@ -7,6 +7,11 @@ The core reports also read landed text files and take other filters:
 
     python -m tradelens brazil_transaction_average --text /landing/2016 --country Chile
 
+and files with another delimiter or order of fields, which are named by position:
+
+    python -m tradelens brazil_transaction_average --text /landing/pipes --sep "|" \\
+        --field price=1 --field country=2 --field year=3
+
 Jobs that write (text reports, stores, tables) put their output at
 ``--output`` when the job accepts one, or under ``spark.checkpoint.dir``.
 Other reports are written as Parquet to ``--output`` when it is given and
@@ -19,12 +24,27 @@ import argparse
 import inspect
 import sys
 
-from tradelens.plans import line_breakdowns, line_quality, line_reports, record_reports, storage
+from tradelens.operators.lines import SEMICOLON, Layout
+from tradelens.plans import (
+    competitiveness,
+    coverage,
+    curation,
+    line_breakdowns,
+    line_quality,
+    line_reports,
+    names,
+    record_reports,
+    report_suite,
+    revisions,
+    shifts,
+    storage,
+)
 from tradelens.session import build_session
 
 #: Arguments that are passed on to the jobs that take them.
 OPTIONS = {"country": str, "flow": str, "year": str, "n_files": int, "store": str}
-MODULES = (line_reports, line_breakdowns, line_quality, record_reports, storage)
+MODULES = (line_reports, line_breakdowns, line_quality, record_reports, storage, curation, report_suite, revisions,
+           competitiveness, names, coverage, shifts)
 
 
 def available_jobs() -> dict:
@@ -38,6 +58,12 @@ def available_jobs() -> dict:
     return jobs
 
 
+def given_layout(sep: str | None, fields: list[str] | None) -> Layout:
+    """The usual layout with another delimiter, other ``fields`` (name=position), or both."""
+    positions = {name: int(position) for name, position in (f.split("=") for f in fields or [])}
+    return Layout(sep or SEMICOLON.sep, positions or SEMICOLON.positions, SEMICOLON.numbers)
+
+
 def main(argv: list[str] | None = None) -> int:
     """Parse the arguments, run the chosen report and write or show it."""
     jobs = available_jobs()
@@ -48,6 +74,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--text", help="core reports: text files to read instead of a table")
     for name, kind in OPTIONS.items():
         parser.add_argument(f"--{name.replace('_', '-')}", type=kind, help=f"{name} of the reports that take one")
+    parser.add_argument("--sep", help="the character between the fields of a line")
+    parser.add_argument("--field", action="append", metavar="NAME=POSITION",
+                        help="a field and its position from 1 (repeatable); give all that the report reads")
     parser.add_argument("--output", help="where the job writes its result")
     parser.add_argument("--show", type=int, default=50, help="rows to print when not writing")
     parser.add_argument("--where", help="custom_summary: SQL row filter over the parsed lines (default: none)")
@@ -58,6 +87,8 @@ def main(argv: list[str] | None = None) -> int:
     job = jobs[args.report]
     takes = inspect.signature(job).parameters
     options = {name: value for name in ("text", *OPTIONS) if (value := getattr(args, name)) is not None}
+    if args.sep or args.field:
+        options["layout"] = given_layout(args.sep, args.field)
     if unknown := sorted(options.keys() - takes.keys()):
         parser.error(f"{args.report} does not take: {', '.join(unknown)}")
     if not (args.tables or args.text or args.store):
@@ -70,7 +101,7 @@ def main(argv: list[str] | None = None) -> int:
     else:
         if custom:
             result = job(spark, args.tables, where=args.where or "true", key=args.key or "category",
-                         measures=args.measure)
+                         measures=args.measure, **options)
         else:
             result = job(spark, args.tables, **options)
         if args.output:

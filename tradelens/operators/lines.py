@@ -116,8 +116,16 @@ def first_field(value: Column | str, sep: str = ";") -> Column:
     return F.substring_index(value, sep, 1)
 
 
-def lines_of_country(lines: DataFrame, country: str) -> DataFrame:
+def lines_of_country(lines: DataFrame, country: str, sep: str = ";") -> DataFrame:
     """Lines whose first field equals ``country`` ignoring case.  Tested on
     the raw text before the line is split, so the other countries' lines
     (most of the input) are never parsed."""
-    return lines.where(equals_ignore_case(first_field("value"), country))
+    return lines.where(equals_ignore_case(first_field("value", sep), country))
+
+
+def parse_country_lines(lines: DataFrame, country: str, layout: Layout, columns: Sequence[str]) -> DataFrame:
+    """:func:`parse_lines` for the lines of one country, matched ignoring case."""
+    if layout.positions["country"] == 1:
+        return parse_lines(lines_of_country(lines, country, layout.sep), layout, columns)
+    parsed = parse_lines(lines, layout, ["country", *columns])
+    return parsed.where(equals_ignore_case("country", country)).drop("country")

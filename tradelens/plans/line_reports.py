@@ -39,7 +39,7 @@ from tradelens.operators.lines import (
     SEMICOLON,
     Layout,
     first_field,
-    lines_of_country,
+    parse_country_lines,
     parse_lines,
     where_all,
     with_exact_fields,
@@ -61,59 +61,63 @@ def _lines(spark: SparkSession, tables_dir: str, table: str = "trade_lines",
 
 # ---------------------------------------------------------------- counts
 
-def brazil_transaction_count(lines: DataFrame, country: str = "Brazil") -> DataFrame:
-    """Lines whose first field equals ``country`` ignoring case, one row per
+def brazil_transaction_count(lines: DataFrame, country: str = "Brazil", layout: Layout = SEMICOLON) -> DataFrame:
+    """Lines whose country equals ``country`` ignoring case, one row per
     spelling found.  Every line counts, headers and repeats included."""
-    first = lines.select(first_field("value").alias("country"))
-    return grouped_count(first.where(equals_ignore_case("country", country)), "country")
+    if layout.positions["country"] == 1:
+        names = lines.select(first_field("value", layout.sep).alias("country"))
+    else:
+        names = parse_lines(lines, layout, ["country"])
+    return grouped_count(names.where(equals_ignore_case("country", country)), "country")
 
 
-def transactions_per_year(lines: DataFrame) -> DataFrame:
-    """Lines per second field, over lines with at least two fields."""
-    parsed = parse_lines(lines, SEMICOLON, ["year"])
-    return grouped_count(with_min_fields(parsed, 2), "year")
+def transactions_per_year(lines: DataFrame, layout: Layout = SEMICOLON) -> DataFrame:
+    """Lines per year as written, over lines that have that field."""
+    parsed = parse_lines(lines, layout, ["year"])
+    return grouped_count(with_min_fields(parsed, layout.positions["year"]), "year")
 
 
-def transactions_by_category(lines: DataFrame) -> DataFrame:
-    """Lines per tenth field, over lines with at least ten fields."""
-    parsed = parse_lines(lines, SEMICOLON, ["category"])
-    return grouped_count(with_min_fields(parsed, 10), "category")
+def transactions_by_category(lines: DataFrame, layout: Layout = SEMICOLON) -> DataFrame:
+    """Lines per category as written, over lines that have that field."""
+    parsed = parse_lines(lines, layout, ["category"])
+    return grouped_count(with_min_fields(parsed, layout.positions["category"]), "category")
 
 
-def transactions_by_flow(lines: DataFrame) -> DataFrame:
-    """Lines per fifth field, over lines with at least five fields."""
-    parsed = parse_lines(lines, SEMICOLON, ["flow"])
-    return grouped_count(with_min_fields(parsed, 5), "flow")
+def transactions_by_flow(lines: DataFrame, layout: Layout = SEMICOLON) -> DataFrame:
+    """Lines per flow as written, over lines that have that field."""
+    parsed = parse_lines(lines, layout, ["flow"])
+    return grouped_count(with_min_fields(parsed, layout.positions["flow"]), "flow")
 
 
 # ---------------------------------------------------------------- values
 
 def brazil_transaction_average(lines: DataFrame, country: str = "Brazil",
-                               scale: int | None = None) -> DataFrame:
+                               scale: int | None = None, layout: Layout = SEMICOLON) -> DataFrame:
     """Mean value per year for one country, all flows, over lines with
-    exactly ten fields and a value that parses.  ``scale`` selects an exact
+    exactly the layout's fields (ten) and a value that parses.  ``scale`` selects an exact
     decimal sum (:func:`~tradelens.operators.aggregates.exact_mean`)."""
-    parsed = parse_lines(lines_of_country(lines, country), SEMICOLON, ["year", "price"])
-    return grouped_average(with_valid_number(with_exact_fields(parsed, 10)), "year", scale=scale)
+    parsed = parse_country_lines(lines, country, layout, ["year", "price"])
+    return grouped_average(with_valid_number(with_exact_fields(parsed, layout.width)), "year", scale=scale)
 
 
 def brazil_export_transaction_average(lines: DataFrame, country: str = "Brazil",
-                                      flow: str = "Export", scale: int | None = None) -> DataFrame:
-    """Mean value per year for one country and flow, over lines with ten or
-    more fields and a value that parses; both matched ignoring case."""
-    parsed = parse_lines(lines_of_country(lines, country), SEMICOLON, ["year", "flow", "price"])
-    kept = where_all(with_valid_number(with_min_fields(parsed, 10)),
+                                      flow: str = "Export", scale: int | None = None,
+                                      layout: Layout = SEMICOLON) -> DataFrame:
+    """Mean value per year for one country and flow, over lines with all the
+    layout's fields (ten) or more and a value that parses; both matched ignoring case."""
+    parsed = parse_country_lines(lines, country, layout, ["year", "flow", "price"])
+    kept = where_all(with_valid_number(with_min_fields(parsed, layout.width)),
                      equals_ignore_case("flow", flow))
     return grouped_average(kept, "year", scale=scale)
 
 
 def brazil_transaction_min_max(lines: DataFrame, country: str = "Brazil",
-                               year: str = "2016") -> DataFrame:
+                               year: str = "2016", layout: Layout = SEMICOLON) -> DataFrame:
     """Smallest and largest value of one country in one year, under the
     label ``<country>_<year>``.  NaN is ignored; no qualifying line gives no
     row (the group key is the label, not a global aggregate)."""
-    parsed = parse_lines(lines_of_country(lines, country), SEMICOLON, ["year", "price"])
-    kept = where_all(with_valid_number(with_exact_fields(parsed, 10)),
+    parsed = parse_country_lines(lines, country, layout, ["year", "price"])
+    kept = where_all(with_valid_number(with_exact_fields(parsed, layout.width)),
                      equals_exact("year", year))
     label = F.lit(f"{country}_{year}").alias("label")
     return kept.groupBy(label).agg(*range_measures("price"))
@@ -144,6 +148,7 @@ def layout_average(lines: DataFrame, layout: Layout = COMMA, country: str = "Bra
 #
 # Every job reads its table in ``tables_dir``, or the text files at ``text``
 # when that is given, and writes ``n_files`` report files (None: by size).
+# ``layout`` names another delimiter or other positions of the fields.
 
 def _count_job(spark: SparkSession, report: DataFrame, key: str, name: str,
                output: str | None, n_files: int | None) -> DataFrame:
@@ -163,55 +168,59 @@ def _average_job(spark: SparkSession, report: DataFrame, name: str,
 
 def brazil_transaction_count_job(spark: SparkSession, tables_dir: str, output: str | None = None,
                                  text: str | None = None, n_files: int | None = None,
-                                 country: str = "Brazil") -> DataFrame:
+                                 country: str = "Brazil", layout: Layout = SEMICOLON) -> DataFrame:
     """Write one country's count per spelling as a text report; return it read back."""
-    report = brazil_transaction_count(_lines(spark, tables_dir, text=text), country)
+    report = brazil_transaction_count(_lines(spark, tables_dir, text=text), country, layout)
     return _count_job(spark, report, "country", "brazil_transaction_count", output, n_files)
 
 
 def transactions_per_year_job(spark: SparkSession, tables_dir: str, output: str | None = None,
-                              text: str | None = None, n_files: int | None = None) -> DataFrame:
+                              text: str | None = None, n_files: int | None = None,
+                              layout: Layout = SEMICOLON) -> DataFrame:
     """Write the per-year count as a text report; return it read back."""
-    report = transactions_per_year(_lines(spark, tables_dir, text=text))
+    report = transactions_per_year(_lines(spark, tables_dir, text=text), layout)
     return _count_job(spark, report, "year", "transactions_per_year", output, n_files)
 
 
 def transactions_by_category_job(spark: SparkSession, tables_dir: str, output: str | None = None,
-                                 text: str | None = None, n_files: int | None = None) -> DataFrame:
+                                 text: str | None = None, n_files: int | None = None,
+                                 layout: Layout = SEMICOLON) -> DataFrame:
     """Write the per-category count as a text report; return it read back."""
-    report = transactions_by_category(_lines(spark, tables_dir, text=text))
+    report = transactions_by_category(_lines(spark, tables_dir, text=text), layout)
     return _count_job(spark, report, "category", "transactions_by_category", output, n_files)
 
 
 def transactions_by_flow_job(spark: SparkSession, tables_dir: str, output: str | None = None,
-                             text: str | None = None, n_files: int | None = None) -> DataFrame:
+                             text: str | None = None, n_files: int | None = None,
+                             layout: Layout = SEMICOLON) -> DataFrame:
     """Write the per-flow count as a text report; return it read back."""
-    report = transactions_by_flow(_lines(spark, tables_dir, text=text))
+    report = transactions_by_flow(_lines(spark, tables_dir, text=text), layout)
     return _count_job(spark, report, "flow", "transactions_by_flow", output, n_files)
 
 
 def brazil_transaction_average_job(spark: SparkSession, tables_dir: str, output: str | None = None,
                                    text: str | None = None, n_files: int | None = None,
-                                   country: str = "Brazil") -> DataFrame:
+                                   country: str = "Brazil", layout: Layout = SEMICOLON) -> DataFrame:
     """Write one country's yearly average as a text report; return it read back."""
-    report = brazil_transaction_average(_lines(spark, tables_dir, text=text), country)
+    report = brazil_transaction_average(_lines(spark, tables_dir, text=text), country, layout=layout)
     return _average_job(spark, report, "brazil_transaction_average", output, n_files)
 
 
 def brazil_export_transaction_average_job(spark: SparkSession, tables_dir: str, output: str | None = None,
                                           text: str | None = None, n_files: int | None = 1,
-                                          country: str = "Brazil", flow: str = "Export") -> DataFrame:
+                                          country: str = "Brazil", flow: str = "Export",
+                                          layout: Layout = SEMICOLON) -> DataFrame:
     """Write the yearly average of one country and flow as a text report, in one
     file unless told otherwise; return it read back."""
-    report = brazil_export_transaction_average(_lines(spark, tables_dir, text=text), country, flow)
+    report = brazil_export_transaction_average(_lines(spark, tables_dir, text=text), country, flow, layout=layout)
     return _average_job(spark, report, "brazil_export_transaction_average", output, n_files)
 
 
 def brazil_transaction_min_max_job(spark: SparkSession, tables_dir: str, output: str | None = None,
                                    text: str | None = None, country: str = "Brazil",
-                                   year: str = "2016") -> DataFrame:
+                                   year: str = "2016", layout: Layout = SEMICOLON) -> DataFrame:
     """Write the range of one country and year as a ``label<TAB>Min: .., Max: ..`` report; return it read back."""
-    report = brazil_transaction_min_max(_lines(spark, tables_dir, text=text), country, year)
+    report = brazil_transaction_min_max(_lines(spark, tables_dir, text=text), country, year, layout)
     path = output or fresh_path(spark, "brazil_transaction_min_max")
     write_report(report, path, "label", format_range("min_price", "max_price"), n_files=1)
     back = read_report_lines(spark, path, ["label", "text"])
@@ -236,17 +245,18 @@ def comma_layout_average_job(spark: SparkSession, tables_dir: str, output: str |
     return _average_job(spark, report, "comma_layout_average", output, n_files)
 
 
-def custom_summary(lines: DataFrame, where=None, key="category", measures=None) -> DataFrame:
+def custom_summary(lines: DataFrame, where=None, key="category", measures=None,
+                   layout: Layout = SEMICOLON) -> DataFrame:
     """A user-defined report over the parsed lines: any row filter, one
     grouping key and any measures, as Column expressions.
 
     The default shows the recipe: Brazil's clean import lines per category
     with count, mean, minimum and maximum value.  The core reports above
     are all instances of it with other filters, keys and measures.  With a
-    key or measures of its own and no filter, a report covers every line.
+    key, measures or layout of its own and no filter, a report covers every line.
     """
-    parsed = parse_lines(lines, SEMICOLON)
-    if where is None and (key != "category" or measures is not None):
+    parsed = parse_lines(lines, layout)
+    if where is None and (key != "category" or measures is not None or layout != SEMICOLON):
         where = F.lit(True)
     elif where is None:
         where = ((F.col("n_fields") == 10) & F.col("price").isNotNull()
@@ -258,14 +268,14 @@ def custom_summary(lines: DataFrame, where=None, key="category", measures=None)
 
 
 def custom_summary_job(spark: SparkSession, tables_dir: str, where: str | None = None,
-                       key: str | list[str] = "category",
-                       measures: list[str] | None = None) -> DataFrame:
-    """Run :func:`custom_summary` over trade_lines; ``where`` and
+                       key: str | list[str] = "category", measures: list[str] | None = None,
+                       text: str | None = None, layout: Layout = SEMICOLON) -> DataFrame:
+    """Run :func:`custom_summary` over trade_lines or text files; ``where`` and
     ``measures`` are SQL expressions over the parsed columns (``n_fields``,
     ``country``, ``year``, ``comm_code``, ``commodity``, ``flow``, ``price``,
     ``weight_kg``, ``quantity_name``, ``quantity``, ``category``).  With
     none given the default recipe runs."""
-    return custom_summary(_lines(spark, tables_dir), where=where, key=key, measures=measures)
+    return custom_summary(_lines(spark, tables_dir, text=text), where=where, key=key, measures=measures, layout=layout)
 
 
 # ---------------------------------------------------------------- DuckDB restatements

@@ -15,7 +15,7 @@ from tradelens.operators.lines import SEMICOLON, Layout, parse_lines
 from tradelens.plans import duckdb_sql as sql
 from tradelens.session import fresh_path
 from tradelens.sources.reports import require_new_folder, write_report
-from tradelens.sources.tables import read_text_lines, write_table
+from tradelens.sources.tables import read_table, read_text_lines, write_table
 
 COUNTS, AVERAGES, RANGE = ("country", "year", "flow", "category"), ("average", "flow_average"), "range"
 
@@ -53,10 +53,11 @@ def country_reports(lines: DataFrame, country: str, flow: str, year: str, layout
                            *[F.when(in_range, F.col(c)).alias(c) for c in ("min_price", "max_price")])
 
 
-def country_report_suite_job(spark: SparkSession, text: str, country: str = "Brazil", flow: str = "Export",
-                             year: str = "2016", layout: Layout = SEMICOLON, n_files: int | None = None,
-                             output: str | None = None) -> DataFrame:
-    """Run :func:`country_reports` over the text files at ``text``.
+def country_report_suite_job(spark: SparkSession, tables_dir: str | None = None, output: str | None = None,
+                             text: str | None = None, n_files: int | None = None, country: str = "Brazil",
+                             flow: str = "Export", year: str = "2016", layout: Layout = SEMICOLON) -> DataFrame:
+    """Run :func:`country_reports` over the text files at ``text``, or over the table
+    trade_lines without any.
 
     Every report becomes a folder of ``output`` with lines ``key<TAB>value``, ascending
     by key, in ``n_files`` files (None: by size).  An existing ``output`` is refused
@@ -64,7 +65,8 @@ def country_report_suite_job(spark: SparkSession, text: str, country: str = "Bra
     """
     output = output or fresh_path(spark, "country_report_suite")
     require_new_folder(spark, output)
-    reports = write_table(country_reports(read_text_lines(spark, text), country, flow, year, layout),
+    lines = read_text_lines(spark, text) if text else read_table(spark, tables_dir, "trade_lines")
+    reports = write_table(country_reports(lines, country, flow, year, layout),
                           fresh_path(spark, "country_reports"))
     for name in (*COUNTS, *AVERAGES, RANGE):
         value = "n" if name in COUNTS else "avg_price" if name in AVERAGES else format_range("min_price", "max_price")
