@@ -25,8 +25,8 @@ from tradelens.llm.textbytes import text_slices
 from tradelens.sources.tables import read_table
 
 CAPACITY, END_ID = 4096, 1
-#: Words whose ids a task's process remembers.
-REMEMBERED = 3 << 19
+#: A task's process remembers the ids of so many words, and of as many that it used before them.
+REMEMBERED = 3 << 17
 
 #: Separators that str.split() takes for white space and the tokenizer does not.
 CONTROLS = re.compile("[\x1c-\x1f]")
@@ -67,6 +67,7 @@ class Encoder:
         for token, i in vocabulary.items() if suffix else ():
             self.last[i] = token.endswith(suffix)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(found.ids, np.uint32)
@@ -96,8 +97,11 @@ class Encoder:
     def learn(self, words: set[str]) -> None:
         """Remember the ids of ``words``."""
         if len(self.known) > REMEMBERED:
-            self.known.clear()
+            self.known, self.older = {}, self.known
         new = words - self.known.keys()
+        again = new & self.older.keys()
+        self.known.update((w, self.older[w]) for w in again)
+        new -= again
         letters = [w for w in new if w.isalpha()] if self.last is not None else []
         for between, some in ((" ", letters), (self.specials[0], list(new.difference(letters)))):
             for at in range(0, len(some), 4096):
