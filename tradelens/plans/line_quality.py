@@ -4,7 +4,7 @@ duplicate and re-delivery detection, and review samples."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.functions import parse_number, utc_date
@@ -138,13 +138,26 @@ def comma_layout_check(lines: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
+def batch_date() -> Column:
+    """The date in the third part of a landed file's path, or NULL."""
+    segment = F.get(F.split("file", "/", -1), 2)
+    return F.when(segment.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(segment, "yyyy-MM-dd"))
+
+
+def comma_layout_file_audit(lines: DataFrame) -> DataFrame:
+    """Per comma-layout file: its rows, those that would fail the comma-layout average
+    (see :func:`comma_layout_check`) and the days from batch date to landing."""
+    parsed = parse_lines(lines, COMMA, ["amount"], keep=["file", "landed_at"])
+    per_file = parsed.groupBy("file").agg(
+        F.max("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("n_rows"),
+        F.count_if((F.col("n_fields") < 5) | F.col("amount").isNull()).alias("n_failing"))
+    return per_file.select("file", "n_rows", "n_failing", F.datediff(utc_date("landed_at"), batch_date()).alias("days_late"))
+
+
 def ingest_file_audit(lines: DataFrame) -> DataFrame:
     """Per landed file: batch date from its path, landing time, rows,
     header rows, clean rows and days between batch date and landing."""
     parsed = parse_lines(lines, SEMICOLON, ["price"], keep=["file", "landed_at", "value"])
-    segment = F.get(F.split("file", "/", -1), 2)
-    batch_date = F.when(segment.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-                        F.try_to_date(segment, "yyyy-MM-dd"))
     clean = (F.col("n_fields") == 10) & F.col("price").isNotNull()
     per_file = parsed.groupBy("file").agg(
         F.max("landed_at").alias("landed_at"),
@@ -152,8 +165,8 @@ def ingest_file_audit(lines: DataFrame) -> DataFrame:
         F.count_if(F.col("value") == SEMICOLON_HEADER).alias("n_header"),
         F.count_if(clean).alias("n_clean"))
     return per_file.select(
-        "file", batch_date.alias("batch_date"), "landed_at", "n_rows", "n_header", "n_clean",
-        F.datediff(utc_date("landed_at"), batch_date).alias("days_late"))
+        "file", batch_date().alias("batch_date"), "landed_at", "n_rows", "n_header", "n_clean",
+        F.datediff(utc_date("landed_at"), batch_date()).alias("days_late"))
 
 
 def late_files_by_batch_date(lines: DataFrame, min_days: int = 1) -> DataFrame:
@@ -240,6 +253,7 @@ def sample_lines_for_review(lines: DataFrame, fraction: float = 0.01,
 field_count_profile_job = table_job(field_count_profile, "trade_lines")
 price_token_failures_job = table_job(price_token_failures, "trade_lines")
 comma_layout_check_job = table_job(comma_layout_check, "trade_csv_lines")
+comma_layout_file_audit_job = table_job(comma_layout_file_audit, "trade_csv_arrivals")
 ingest_file_audit_job = table_job(ingest_file_audit, "trade_lines")
 late_files_by_batch_date_job = table_job(late_files_by_batch_date, "trade_lines")
 duplicate_line_report_job = table_job(duplicate_line_report, "trade_lines")
@@ -292,6 +306,18 @@ SELECT file, "offset", value, reason FROM (
   FROM (SELECT *, {sql.fields(',')} AS f FROM trade_csv_lines)) WHERE reason IS NOT NULL
 """
 
+# Hexadecimal numbers are told by their form alone.
+_HEXADECIMAL = (r"[\x00-\x20]*[+-]?0[xX]([0-9a-fA-F]+\.?[0-9a-fA-F]*|\.[0-9a-fA-F]+)[pP][+-]?[0-9]+[fFdD]?[\x00-\x20]*")
+
+COMMA_LAYOUT_FILE_AUDIT_SQL = f"""
+SELECT file, count(*) AS n_rows,
+       count(*) FILTER (WHERE len(f) < 5 OR {sql.number('f[5]')} IS NULL AND NOT regexp_full_match(f[5], '{_HEXADECIMAL}'))
+           AS n_failing,
+       CAST(date_diff('day', TRY_CAST(split_part(file, '/', 3) AS DATE), CAST(timezone('UTC', max(landed_at)) AS DATE))
+            AS INTEGER) AS days_late
+FROM (SELECT *, {sql.fields(',')} AS f FROM trade_csv_arrivals) GROUP BY file
+"""
+
 INGEST_FILE_AUDIT_SQL = f"""
 SELECT file, batch_date, landed_at, n_rows, n_header, n_clean,
        CAST(date_diff('day', batch_date, CAST(timezone('UTC', landed_at) AS DATE)) AS INTEGER) AS days_late
