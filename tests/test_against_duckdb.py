@@ -11,7 +11,8 @@ import pytest
 
 from tests.conftest import assert_same_rows, duck_rows, rows
 
-MODULES = ["line_reports", "line_breakdowns", "line_quality", "record_reports", "storage", "curation", "revisions", "shifts"]
+MODULES = ["line_reports", "line_breakdowns", "line_quality", "record_reports", "storage", "curation", "revisions", "shifts", "exports",
+           "competitiveness"]
 
 
 def _cases():

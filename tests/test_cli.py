@@ -13,7 +13,7 @@ def test_every_report_is_available():
     jobs = cli.available_jobs()
     assert {"brazil_transaction_count", "median_value_by_country_year",
             "partitioned_trade_store", "custom_summary"} <= set(jobs)
-    assert "table" not in jobs and len(jobs) == 72
+    assert "table" not in jobs and len(jobs) == 76
 
 
 def test_cli_writes_a_text_report(spark, small, tmp_path):

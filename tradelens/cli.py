@@ -12,6 +12,10 @@ and files with another delimiter or order of fields, which are named by position
     python -m tradelens brazil_transaction_average --text /landing/pipes --sep "|" \\
         --field price=1 --field country=2 --field year=3
 
+Reports described in a JSON file (see :mod:`tradelens.plans.recipes`) run together:
+
+    python -m tradelens user_defined_reports --tables /landing --recipes reports.json --output /reports/own
+
 Jobs that write (text reports, stores, tables) put their output at
 ``--output`` when the job accepts one, or under ``spark.checkpoint.dir``.
 Other reports are written as Parquet to ``--output`` when it is given and
@@ -29,10 +33,13 @@ from tradelens.plans import (
     competitiveness,
     coverage,
     curation,
+    exports,
+    forecasts,
     line_breakdowns,
     line_quality,
     line_reports,
     names,
+    recipes,
     record_reports,
     report_suite,
     revisions,
@@ -42,9 +49,9 @@ from tradelens.plans import (
 from tradelens.session import build_session
 
 #: Arguments that are passed on to the jobs that take them.
-OPTIONS = {"country": str, "flow": str, "year": str, "n_files": int, "store": str}
+OPTIONS = {"country": str, "flow": str, "year": str, "n_files": int, "store": str, "recipes": recipes.read_recipes}
 MODULES = (line_reports, line_breakdowns, line_quality, record_reports, storage, curation, report_suite, revisions,
-           competitiveness, names, coverage, shifts)
+           competitiveness, names, coverage, shifts, exports, forecasts, recipes)
 
 
 def available_jobs() -> dict:
@@ -91,8 +98,8 @@ def main(argv: list[str] | None = None) -> int:
         options["layout"] = given_layout(args.sep, args.field)
     if unknown := sorted(options.keys() - takes.keys()):
         parser.error(f"{args.report} does not take: {', '.join(unknown)}")
-    if not (args.tables or args.text or args.store):
-        parser.error("one of --tables, --text and --store is needed")
+    if not (args.tables or args.text or args.store or args.recipes):
+        parser.error("one of --tables, --text, --store and --recipes is needed")
     spark = build_session(f"tradelens-{args.report}")
     takes_output = "output" in takes
     custom = args.report == "custom_summary" and (args.where or args.key or args.measure)
