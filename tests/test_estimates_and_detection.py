@@ -170,3 +170,15 @@ def test_deduplicated_year_counts_property(spark, files, data):
     got = {r.year: [r.n_transactions, r.n_raw]
            for r in Q.deduplicated_transactions_per_year(_lines(spark, rows)).collect()}
     assert got == expected
+
+
+def test_files_delivered_several_times(spark):
+    # Made up: b and c repeat a, with a line stored twice; d has other text of equal length, e another order, f a null line.
+    lines = [("a", 0, "x;1", 1), ("a", 4, "y;2", 1), ("b", 0, "x;1", 3), ("b", 4, "y;2", 3), ("b", 4, "y;2", 3), ("c", 0, "x;1", 2),
+             ("c", 4, "y;2", 2), ("d", 0, "x;1", 4), ("d", 4, "z;2", 4), ("e", 0, "y;2", 5), ("e", 4, "x;1", 5), ("f", 0, None, 6),
+             ("g", 0, None, 7)]
+    table = spark.createDataFrame(lines, "file string, offset long, value string, landed_at int")
+    assert sorted(map(tuple, Q.resent_file_detection(table).collect())) == [("b", 3, "a", 2), ("c", 2, "a", 2), ("g", 7, "f", 1)]
+    assert Q.resent_file_detection(table.limit(0)).collect() == []
+    got = Q.deduplicated_transactions_per_year(table)
+    assert sorted(map(tuple, got.collect())) == [("1", 3, 5), ("2", 3, 6)]

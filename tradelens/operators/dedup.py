@@ -11,9 +11,11 @@ fall back to a slower sort-based aggregate.)
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradelens.session import work_dir
+
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per (file, offset) with its value and landed_at."""
@@ -34,45 +36,47 @@ def unique_records(records: DataFrame, *columns: str) -> DataFrame:
     return records.distinct()
 
 
-def file_fingerprints(content: DataFrame) -> DataFrame:
+def file_fingerprints(lines: DataFrame) -> DataFrame:
     """Per file: landed_at, ``n_lines`` and an order-independent
     fingerprint of its set of (offset, value) pairs.
 
-    ``content`` holds one row per (file, offset).  The fingerprint combines
-    the line count, the total text length and two independent 64-bit
-    hashes folded with XOR, all computed by partial aggregation.
+    The fingerprint combines the line count, the total text length and two
+    independent 64-bit hashes folded with XOR.  Lines stored twice count once.
+    They are hashed where they are read, so no text is shuffled.
     """
-    return (content.groupBy("file")
+    hashed = lines.select("file", "landed_at", "offset", F.length("value").alias("_chars"),
+                          F.xxhash64("offset", "value").alias("_h1"),
+                          F.xxhash64("value", F.lit("|"), "offset").alias("_h2"))
+    once = hashed.groupBy("file", "offset", "_chars", "_h1", "_h2").agg(F.max("landed_at").alias("landed_at"))
+    return (once.groupBy("file")
             .agg(F.max("landed_at").alias("landed_at"),
                  F.count(F.lit(1)).alias("n_lines"),
-                 F.sum(F.length("value")).alias("_chars"),
-                 F.bit_xor(F.xxhash64("offset", "value")).alias("_h1"),
-                 F.bit_xor(F.xxhash64("value", F.lit("|"), "offset")).alias("_h2")))
+                 F.coalesce(F.sum("_chars"), F.lit(0)).alias("_chars"),
+                 F.bit_xor("_h1").alias("_h1"), F.bit_xor("_h2").alias("_h2")))
 
 
-def redelivered_files(content: DataFrame) -> DataFrame:
+def redelivered_files(lines: DataFrame) -> DataFrame:
     """Files whose whole content repeats a file that landed earlier.
 
     Returns ``file, landed_at, original_file, n_lines``.  The original is
     the earliest-landed file with that content (ties go to the smaller
     name).  Files are grouped by fingerprint; then every line of a grouped
-    file is checked against its group's original, so a reported pair
-    always has equal content.  Only files that share a fingerprint take
-    part in the check, and no table is joined with itself.
+    file is looked up in its group's original, so a reported pair always has
+    equal content.  Text is read again for files that share a fingerprint alone.
     """
-    prints = file_fingerprints(content)
-    group = Window.partitionBy("n_lines", "_chars", "_h1", "_h2")
-    members = (prints
-               .withColumn("original_file", F.first("file").over(group.orderBy("landed_at", "file")))
-               .withColumn("_files", F.count(F.lit(1)).over(group))
-               .where(F.col("_files") >= 2)
-               .select("file", "landed_at", "original_file", "n_lines"))
-    lines = content.select("file", "offset", "value").join(members, "file")
-    same_line = Window.partitionBy("original_file", "offset", "value")
-    in_original = F.max((F.col("file") == F.col("original_file")).cast("int")).over(same_line)
-    checked = (lines.withColumn("_in_original", in_original)
-               .groupBy("file", "landed_at", "original_file", "n_lines")
-               .agg(F.min("_in_original").alias("_all_in_original")))
-    return (checked.where((F.col("file") != F.col("original_file"))
-                          & (F.col("_all_in_original") == 1))
-            .select("file", "landed_at", "original_file", "n_lines"))
+    work_dir(lines.sparkSession)
+    # One narrow row per file, kept because it is needed twice.
+    prints = file_fingerprints(lines).checkpoint(eager=True)
+    content = ["n_lines", "_chars", "_h1", "_h2"]
+    shared = (prints.groupBy(*content).agg(F.min(F.struct("landed_at", "file")).alias("original"), F.count("*").alias("_files"))
+              .where("_files >= 2").select(*content, F.col("original.file").alias("original_file")))
+    later = prints.join(shared, content).where("file <> original_file").select("file", "landed_at", "original_file", "n_lines")
+
+    def of_files(files: DataFrame) -> DataFrame:
+        return lines.select("file", "offset", "value").join(files, "file").distinct()
+    own = of_files(later).alias("own")
+    first = of_files(shared.select(F.col("original_file").alias("file"))).alias("first")
+    same = own.join(first, (F.col("own.original_file") == F.col("first.file")) & F.col("own.offset").eqNullSafe(F.col("first.offset"))
+                    & F.col("own.value").eqNullSafe(F.col("first.value")), "left_semi")
+    return (same.groupBy("file", "landed_at", "original_file", "n_lines").agg(F.count("*").alias("_same"))
+            .where(F.col("_same") == F.col("n_lines")).drop("_same"))

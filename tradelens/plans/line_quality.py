@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.functions import parse_number, utc_date
-from tradelens.operators.dedup import distinct_lines, line_copies, redelivered_files
+from tradelens.operators.dedup import distinct_lines, redelivered_files
 from tradelens.operators.lines import (
     COMMA,
     SEMICOLON,
@@ -18,7 +18,7 @@ from tradelens.operators.lines import (
 )
 from tradelens.plans import duckdb_sql as sql
 from tradelens.plans.jobs import table_job
-from tradelens.session import fresh_path, work_dir
+from tradelens.session import fresh_path
 from tradelens.sources.tables import read_table
 
 LINE_COLUMNS = ["file", "offset", "landed_at"]
@@ -207,34 +207,23 @@ def dedup_trade_lines_job(spark: SparkSession, tables_dir: str,
                            "dedup_trade_lines", output)
 
 
-def _materialized(df: DataFrame) -> DataFrame:
-    """``df`` written once to the session's checkpoint folder and read back.
-    Used where one shuffled intermediate feeds several branches of a plan:
-    the branches then read the files instead of each re-scanning and
-    re-shuffling the input."""
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def resent_file_detection(lines: DataFrame) -> DataFrame:
-    """Files re-delivered under another name, with their original.  The
-    distinct line content is materialised once (it feeds the fingerprints
-    and the line check)."""
-    return redelivered_files(_materialized(distinct_lines(lines)))
+    """Files re-delivered under another name, with their original."""
+    return redelivered_files(lines)
 
 
 def deduplicated_transactions_per_year(lines: DataFrame) -> DataFrame:
     """Per-year count over lines with two or more fields, raw and after
     removing stored copies and re-delivered files.
 
-    Rows are collapsed once to distinct lines with a copy count and
-    materialised; the raw count adds the copies, the clean count skips
-    re-delivered files found from the same content.
+    A line is known by its place, its year and a hash of its text, and copies are
+    counted: the raw count adds them up, the clean count takes each line once and
+    skips re-delivered files.
     """
-    content = _materialized(line_copies(lines))
-    resent = redelivered_files(content.select("file", "offset", "value", "landed_at"))
-    years = with_min_fields(parse_lines(content, SEMICOLON, ["year"], keep=["file", "copies"]), 2)
-    flagged = years.join(resent.select("file", F.lit(True).alias("_resent")), "file", "left")
+    parsed = with_min_fields(parse_lines(lines, SEMICOLON, ["year"], keep=["file", "offset", "landed_at", "value"]), 2)
+    once = (parsed.groupBy("file", "offset", "landed_at", "year", F.xxhash64("value").alias("_hash"))
+            .agg(F.count("*").alias("copies")))
+    flagged = once.join(redelivered_files(lines).select("file", F.lit(True).alias("_resent")), "file", "left")
     return flagged.groupBy("year").agg(
         F.count_if(F.col("_resent").isNull()).alias("n_transactions"),
         F.sum("copies").alias("n_raw"))
