@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 
 from tests.conftest import assert_same_rows
 from tradelens.plans import curation
-from tradelens.sources.tables import read_table
+from tradelens.sources.tables import read_table, write_table
 
 LINES = "value string, file string, offset long, landed_at timestamp"
 MONDAY, TUESDAY = dt.datetime(2017, 1, 2), dt.datetime(2017, 1, 3)
@@ -48,6 +48,31 @@ def test_every_line_is_curated_quarantined_or_counted(spark, scratch):
         [("full", 29, 1, 14, 9, 5), ("short", 3, 0, 0, 1, 2)])
 
 
+def test_odd_rows_are_accounted_for(spark, scratch):
+    # Lines made up for this test: no text, no delivery time, the same line with two delivery times.
+    full = [(None, "f1", 0, MONDAY), ("", "f1", 1, MONDAY), (_full(), "f1", 2, MONDAY), (_full(), "f1", 2, TUESDAY),
+            (_full("BRAZIL"), "f1", None, None), (_full("BRAZIL"), "f1", None, None), (_full("Peru"), "f2", 0, None)]
+    root = f"{scratch}/curated"
+    got = curation.curate({"full": spark.createDataFrame(full, LINES), "short": spark.createDataFrame([], LINES)}, root)
+    rest = (2014, "Export", 10.0, "01_x")
+    assert_same_rows(got.collect(), [("full", "f1", 2, "Brazil", *rest), ("full", "f1", 2, "Brazil", *rest),
+                                     ("full", "f1", None, "Brazil", *rest), ("full", "f2", 0, "Peru", *rest)])
+    assert {(r.value, r.reason) for r in spark.read.parquet(f"{root}/quarantine").collect()} == {(None, "bad_value"), ("", "blank")}
+    assert_same_rows(spark.read.parquet(f"{root}/account").select(
+        "layout", "n_rows", "n_repeated", "n_redelivered", "n_quarantined", "n_curated").collect(), [("full", 7, 1, 0, 2, 4)])
+
+
+def test_lines_are_parsed_in_one_pass(spark, small, scratch, monkeypatch):
+    plans = []
+
+    def watched(df, path):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return write_table(df, path)
+    monkeypatch.setattr(curation, "write_table", watched)
+    curation.curated_transactions_job(spark, small, f"{scratch}/curated")
+    assert sum("split(" in plan for plan in plans) == 1
+
+
 def _number(text):
     text = text.strip(curation.BLANKS)
     if re.fullmatch(r"[+-]?0[xX][0-9a-fA-F.]+[pP][+-]?\d+[fFdD]?", text):

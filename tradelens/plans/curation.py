@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions import fold_case
@@ -49,20 +49,23 @@ def redeliveries(content: DataFrame) -> DataFrame:
 
 
 def judged_lines(content: DataFrame) -> DataFrame:
-    """Every line as a transaction, with the ``reason`` why it is none (null for a good one).
+    """Every line as it landed and as a transaction, with the ``reason`` why it is none
+    (null for a good one).
 
     The reason is the first that applies of: header, blank, short and long (another
     number of fields than the layout has), no_country, bad_year (not four digits),
     bad_value (no finite number) and bad_flow (none of the four flows).
     """
+    landed = ["layout", "file", "offset", "value", "landed_at", "copies"]
+
     def judged(name: str, layout: Layout, value: str, header: str) -> DataFrame:
         parsed = parse_lines(content.where(F.col("layout") == name), layout,
-                             ["country", "year", "flow", value, "category"], keep=["layout", "file", "offset", "value"])
+                             ["country", "year", "flow", value, "category"], keep=landed)
         flows = F.create_map(*[F.lit(x) for flow in FLOWS for x in (flow.lower(), flow)])
         country, year, flow, category = (F.btrim(c, F.lit(BLANKS)) for c in ("country", "year", "flow", "category"))
         width = layout.width
         # As in parse_lines, the generator keeps the filters on these columns from repeating their expressions.
-        row = F.struct("layout", "file", "offset", "value", "n_fields", country.alias("country"), year.alias("year"),
+        row = F.struct(*landed, "n_fields", country.alias("country"), year.alias("year"),
                        F.try_element_at(flows, fold_case(flow)).alias("flow"), F.col(value).alias("trade_usd"),
                        category.alias("category"))
         reason = (F.when(F.col("value") == header, "header")
@@ -77,12 +80,22 @@ def judged_lines(content: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, (judged(name, *layout[1:]) for name, layout in LAYOUTS.items()))
 
 
-def usual_spellings(rows: DataFrame, column: str = "country") -> DataFrame:
-    """For each group of spellings equal ignoring case: ``folded`` and ``usual``, the
-    spelling of most rows (ties: the smallest in byte order)."""
-    spellings = rows.groupBy(fold_case(column).alias("folded"), column).agg(F.count("*").alias("n"))
-    return (spellings.groupBy("folded").agg(F.min(F.struct((-F.col("n")).alias("n"), column)).alias("first"))
-            .select("folded", F.col(f"first.{column}").alias("usual")))
+def usual_spellings(rows: DataFrame, column: str = "country", n: str = "n") -> DataFrame:
+    """Each spelling in ``column`` with the ``usual`` one: of the spellings equal ignoring
+    case, that of most rows (ties: the smallest in byte order).  A row stands for ``n`` rows."""
+    spellings = rows.groupBy(column).agg(F.sum(n).alias("n"))
+    alike = Window.partitionBy(fold_case(column)).orderBy(F.desc("n"), column)
+    return spellings.select(column, F.first(column).over(alike).alias("usual"))
+
+
+def tallied(landed: DataFrame, resent: DataFrame) -> DataFrame:
+    """Lines (``n``) and the rows they stand for (``n_rows``) per layout and ``fate``:
+    redelivered, quarantined or curated, the curated ones per spelling of the country."""
+    fate = (F.when(F.col("again"), "redelivered").when(F.col("reason").isNotNull(), "quarantined").otherwise("curated"))
+    return (landed.join(resent.withColumn("again", F.lit(True)), ["layout", "file"], "left")
+            .withColumn("fate", fate)
+            .groupBy("layout", "fate", F.when(F.col("fate") == "curated", F.col("country")).alias("country"))
+            .agg(F.count("*").alias("n"), F.sum("copies").alias("n_rows")))
 
 
 def curate(lines: dict[str, DataFrame], root: str) -> DataFrame:
@@ -93,29 +106,27 @@ def curate(lines: dict[str, DataFrame], root: str) -> DataFrame:
     every other line with its reason.  ``root/account`` has one row per layout, where
     curated, quarantined, repeated and redelivered rows add up to all rows.
     Returns the transactions.
+
+    Lines are parsed and judged once, as their copies are removed.  One small table of
+    counts then gives both the usual spellings and the account.
     """
     spark = next(iter(lines.values())).sparkSession
-    content = write_table(landed_content(lines), fresh_path(spark, "landed_content"))
-    resent = write_table(redeliveries(content), fresh_path(spark, "redeliveries"))
-    fresh = content.join(resent, ["layout", "file"], "left_anti")
-
-    judged = judged_lines(fresh)
-    quarantine = write_table(judged.where("reason IS NOT NULL").select("layout", "file", "offset", "value", "reason"),
-                             f"{root}/quarantine")
-    good = write_table(judged.where("reason IS NULL")
-                       .select("layout", "file", "offset", "country", F.col("year").cast("int").alias("year"), "flow",
-                               "trade_usd", "category"), fresh_path(spark, "good_lines"))
-    spelled = (good.withColumn("folded", fold_case("country")).join(usual_spellings(good), "folded")
-               .select(*[F.col("usual").alias(c) if c == "country" else c for c in good.columns]))
+    landed = write_table(judged_lines(landed_content(lines)), fresh_path(spark, "judged_lines"))
+    resent = write_table(redeliveries(landed), fresh_path(spark, "redeliveries"))
+    tally = write_table(tallied(landed, resent), fresh_path(spark, "tally"))
+
+    fresh = landed.join(resent, ["layout", "file"], "left_anti")
+    write_table(fresh.where("reason IS NOT NULL").select("layout", "file", "offset", "value", "reason"), f"{root}/quarantine")
+    spelled = (fresh.where("reason IS NULL").join(usual_spellings(tally.where("fate = 'curated'")), "country")
+               .select("layout", "file", "offset", F.col("usual").alias("country"), F.col("year").cast("int").alias("year"),
+                       "flow", "trade_usd", "category"))
     transactions = write_table(spelled, f"{root}/transactions")
 
-    landed = content.join(resent.withColumn("again", F.lit(1)), ["layout", "file"], "left")
-    account = landed.groupBy("layout").agg(
-        F.sum("copies").alias("n_rows"), F.sum(F.col("copies") - 1).alias("n_repeated"),
-        F.count("again").alias("n_redelivered"))
-    for name, table in (("n_quarantined", quarantine), ("n_curated", transactions)):
-        account = account.join(table.groupBy("layout").agg(F.count("*").alias(name)), "layout", "left")
-    write_table(account.na.fill(0), f"{root}/account")
+    def lines_of(fate: str) -> Column:
+        return F.sum(F.when(F.col("fate") == fate, F.col("n")).otherwise(0)).alias(f"n_{fate}")
+    account = tally.groupBy("layout").agg(F.sum("n_rows").alias("n_rows"), (F.sum("n_rows") - F.sum("n")).alias("n_repeated"),
+                                          *map(lines_of, ("redelivered", "quarantined", "curated")))
+    write_table(account, f"{root}/account")
     return transactions
 
 
