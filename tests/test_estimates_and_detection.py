@@ -182,3 +182,17 @@ def test_files_delivered_several_times(spark):
     assert Q.resent_file_detection(table.limit(0)).collect() == []
     got = Q.deduplicated_transactions_per_year(table)
     assert sorted(map(tuple, got.collect())) == [("1", 3, 5), ("2", 3, 6)]
+
+
+def test_files_without_name_or_delivery_time(spark):
+    # Made up: a has no delivery time and counts as the earliest; the nameless file is first of its content, so z repeats none.
+    lines = [("b", 0, "x;1", 1), ("a", 0, "x;1", None), (None, 0, "y;2", 1), ("z", 0, "y;2", 2), ("h", None, "w", 1), ("i", None, "w", 1)]
+    table = spark.createDataFrame(lines, "file string, offset long, value string, landed_at int")
+    assert sorted(map(tuple, Q.resent_file_detection(table).collect())) == [("b", 1, "a", 1), ("i", 1, "h", 1)]
+
+
+def test_lines_of_repeated_files_are_picked_where_they_are_read(spark, small):
+    table = read_table(spark, small, "trade_lines")
+    plan = Q.resent_file_detection(table)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("trade_lines.parquet") == 1
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

Files delivered again: only the lines of likely copies are shuffled

Symptom: To confirm files delivered again, curated_transactions shuffled the text of every line by file, though only a few files were likely copies.
Evidence: Of 469 MB shuffled and 658 MB read back, 188 MB were lines on their way to a join with some dozens of files, whose number Spark could not know beforehand.
Fix: The likely copies are written as a small table first. Its size is then known, so their lines are picked out where they are read, and one shuffle compares them with the original.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1383 -> 978 s, shuffle 5.50 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 6.34 -> 5.15 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 5818 -> 3943 s, shuffle 32.99 -> 17.77 GB, spill 1.86 -> 1.86 GB, read 39.61 -> 31.84 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 885 -> 906 MB; with hot keys, at 1 GB of input CPU 1324 -> 966 s, shuffle 5.50 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 6.34 -> 5.15 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -11,10 +11,10 @@ fall back to a slower sort-based aggregate.)
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradelens.session import work_dir
+from tradelens.session import fresh_path
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -64,19 +64,20 @@ def redelivered_files(lines: DataFrame) -> DataFrame:
     file is looked up in its group's original, so a reported pair always has
     equal content.  Text is read again for files that share a fingerprint alone.
     """
-    work_dir(lines.sparkSession)
-    # One narrow row per file, kept because it is needed twice.
-    prints = file_fingerprints(lines).checkpoint(eager=True)
-    content = ["n_lines", "_chars", "_h1", "_h2"]
-    shared = (prints.groupBy(*content).agg(F.min(F.struct("landed_at", "file")).alias("original"), F.count("*").alias("_files"))
-              .where("_files >= 2").select(*content, F.col("original.file").alias("original_file")))
-    later = prints.join(shared, content).where("file <> original_file").select("file", "landed_at", "original_file", "n_lines")
-
-    def of_files(files: DataFrame) -> DataFrame:
-        return lines.select("file", "offset", "value").join(files, "file").distinct()
-    own = of_files(later).alias("own")
-    first = of_files(shared.select(F.col("original_file").alias("file"))).alias("first")
-    same = own.join(first, (F.col("own.original_file") == F.col("first.file")) & F.col("own.offset").eqNullSafe(F.col("first.offset"))
-                    & F.col("own.value").eqNullSafe(F.col("first.value")), "left_semi")
-    return (same.groupBy("file", "landed_at", "original_file", "n_lines").agg(F.count("*").alias("_same"))
-            .where(F.col("_same") == F.col("n_lines")).drop("_same"))
+    spark = lines.sparkSession
+    alike = Window.partitionBy("n_lines", "_chars", "_h1", "_h2")
+    grouped = (file_fingerprints(lines)
+               .withColumn("original_file", F.min(F.struct("landed_at", "file")).over(alike)["file"])
+               .withColumn("_files", F.count("*").over(alike)).where("_files >= 2")
+               .select("file", "landed_at", "original_file", "n_lines"))
+    # Once they are written, Spark knows how few these files are and picks out their lines
+    # where it reads them, instead of shuffling all text by file.
+    path = fresh_path(spark, "files_alike")
+    grouped.write.parquet(path)
+    texts = lines.select("file", "offset", "value").join(spark.read.schema(grouped.schema).parquet(path), "file")
+
+    same_line = Window.partitionBy("original_file", "offset", "value")
+    in_original = texts.withColumn("_same", F.max(F.col("file") == F.col("original_file")).over(same_line))
+    return (in_original.where("_same AND file <> original_file").distinct()
+            .groupBy("file", "landed_at", "original_file", "n_lines").agg(F.count("*").alias("_lines"))
+            .where("_lines = n_lines").drop("_lines"))
