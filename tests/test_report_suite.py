@@ -10,7 +10,7 @@ import pytest
 from tests.conftest import assert_same_rows, duck_rows
 from tradelens.operators.lines import Layout
 from tradelens.plans import line_reports
-from tradelens.plans.report_suite import country_report_suite_job, country_reports_sql
+from tradelens.plans.report_suite import country_report_suite_job, country_reports, country_reports_sql
 from tradelens.sources.tables import read_table
 
 #: Made up: value, country, year, flow and category, then a note.
@@ -50,6 +50,19 @@ def test_suite_equals_separate_reports(spark, small, scratch):
     assert keys == sorted(keys, key=str.encode) and len(glob.glob(f"{scratch}/out/category/part-*")) == 3
 
 
+def test_odd_lines_and_compiled_plan(spark):
+    # Made up: no text, an empty line, only delimiters, a line stored twice and a priced one without a year.
+    lines = [None, "", "||||", "4|Chile|2014|Export|x", "4|Chile|2014|Export|x", "6|Chile||Export|x"]
+    got = country_reports(spark.createDataFrame([(line,) for line in lines], "value string"), "Chile", "Export", "2014", PIPES)
+    none = (None, None, None)
+    assert_same_rows(got.collect(), [
+        ("country", "Chile", 3, *none), ("year", "2014", 2, *none), ("year", "", 1, *none), ("flow", "Export", 3, *none),
+        ("category", "x", 3, *none), ("average", "2014", 2, 4.0, None, None), ("average", "", 1, 6.0, None, None),
+        ("flow_average", "2014", 2, 4.0, None, None), ("flow_average", "", 1, 6.0, None, None), ("range", "Chile_2014", 2, None, 4.0, 4.0)])
+    # Functions over array elements are interpreted line by line.
+    assert "lambda" not in got._jdf.queryExecution().executedPlan().toString()
+
+
 def test_core_reports_read_another_layout(spark, tmp_path):
     (tmp_path / "a.txt").write_text("10|Chile|2014|Export|x\n30|CHILE|2014|export|x\n7|Peru|2014|Export|x\n5|Chile|2015|Import|x|more\n|Chile\n")
     here = {"text": str(tmp_path / "a.txt"), "layout": PIPES}

@@ -46,7 +46,8 @@ def country_reports(lines: DataFrame, country: str, flow: str, year: str, layout
         entry("flow_average", priced & longer & F.col("own_flow"), F.col("year"), F.col("price")),
         entry("range", priced & whole & equals_exact("year", year), F.lit(f"{country}_{year}"), F.col("price")),
     ]
-    rows = matched.select(F.inline(F.filter(F.array(*entries), lambda e: e.isNotNull())))
+    # A report that does not admit the line gives a row of nulls.
+    rows = matched.select(F.inline(F.array(*entries))).where("report IS NOT NULL")
     measured = rows.groupBy("report", "key").agg(F.count("*").alias("n"), F.avg("price").alias("avg_price"), *range_measures())
     in_range = F.col("report") == RANGE
     return measured.select("report", "key", "n", F.when(~in_range, F.col("avg_price")).alias("avg_price"),
